@@ -28,6 +28,21 @@ def current_max(df: DataFrame, sk: str) -> int:
     return int(row["m"] or 0)
 
 
+def extend_key_map(known: DataFrame, keys: DataFrame, key: str, sk: str) -> DataFrame:
+    """The rows of ``keys`` that ``known`` lacks, numbered above its largest key.
+
+    ``known`` holds (key, sk) pairs already handed out and is never renumbered;
+    ``keys`` may repeat keys and hold NULLs, which get no surrogate key.
+    """
+    fresh = (
+        keys.select(key)
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .join(known.select(key), on=key, how="left_anti")
+    )
+    return assign_surrogate_keys(fresh, key, sk, current_max(known, sk))
+
+
 def assign_surrogate_keys(new_rows: DataFrame, key: str, sk: str, start: int) -> DataFrame:
     """Add ``sk`` numbered from ``start + 1`` to rows with distinct ``key`` values.
 

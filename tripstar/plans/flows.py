@@ -298,20 +298,12 @@ def refresh_dimension(lake: Lake, kind: str) -> bool:
 FACT_SOURCE_COLUMNS = [c for c in S.columns(S.TRIP_MEASURED)]
 
 
-def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
-    """Upsert the newest silver trips into the fact on trip_id.
+def fact_source_rows(lake: Lake, lo: int, hi: int) -> DataFrame:
+    """Fact rows (no trip_sk) for silver batches lo < batch_id <= hi.
 
-    One row per key (newest batch, then smallest year and month), dimension
-    keys resolved by code, matched facts updated in place (keeping trip_sk,
-    possibly moving partition), new facts numbered above the current maximum.
-    Only the partitions that gain, lose or change rows are rewritten.
+    One row per key (newest batch, then smallest year and month) with the
+    dimension keys resolved by code against the current dimensions.
     """
-    flow = "gold.fact_trips"
-    rng = changed_range(lake, flow, "silver.green_trip", latest_only)
-    if rng is None:
-        return False
-    lo, hi = rng
-    spark = lake.spark
     changes = lake.read("silver.green_trip").where(
         (F.col("batch_id") > lo) & (F.col("batch_id") <= hi)
     )
@@ -322,11 +314,23 @@ def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
         newest_first="batch_id",
     ).drop("batch_id")
     dims = {k: lake.read(LOOKUPS[k].dim) for k in LOOKUPS}
-    resolved = fact_rows(resolve_keys(one, dims["zone"], dims["payment"], dims["type"]))
-    # Stage the resolved rows once: key assignment and the partition rewrite
-    # read them several times, and a staged copy also cuts the lineage.
+    return fact_rows(resolve_keys(one, dims["zone"], dims["payment"], dims["type"]))
+
+
+def upsert_fact(lake: Lake, source: DataFrame) -> None:
+    """Upsert fact rows (one per trip_id, no trip_sk) into the fact table.
+
+    Matched trips take every new value, keep their trip_sk and may move to
+    another (year, month) partition; new trips are numbered above the current
+    maximum.  Only partitions that gain, lose or change rows are rewritten,
+    and a partition left empty is emptied, so no stale copy survives.
+    """
+    flow = "gold.fact_trips"
+    spark = lake.spark
+    # Stage the source once: key assignment and the rewrite read it several
+    # times, and the staged copy cuts the lineage.
     staged_rows = lake.staging(flow)
-    resolved.write.parquet(staged_rows)
+    source.write.parquet(staged_rows)
     rows = spark.read.parquet(staged_rows)
     target = lake.read(flow)
     upserted, replaced = upsert_rows(target, rows, "trip_id", "trip_sk")
@@ -342,15 +346,19 @@ def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
             .join(up.select("trip_id"), on="trip_id", how="left_anti")
             .unionByName(up.select(*target.columns))
         )
-        staged_content = lake.staging(flow)
-        content.write.parquet(staged_content)
-        final = spark.read.parquet(staged_content)
-        kept = {(r["year"], r["month"]) for r in final.select("year", "month").distinct().collect()}
-        emptied = [ym for ym in affected if ym not in kept]
-        lake.replace_partitions(flow, final, emptied)
-        lake.fs.delete_own(staged_content)
+        lake.replace_partitions(flow, content, affected)
     lake.fs.delete_own(staged)
     lake.fs.delete_own(staged_rows)
+
+
+def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
+    """Upsert the silver trips added since the last run into the fact on trip_id."""
+    flow = "gold.fact_trips"
+    rng = changed_range(lake, flow, "silver.green_trip", latest_only)
+    if rng is None:
+        return False
+    lo, hi = rng
+    upsert_fact(lake, fact_source_rows(lake, lo, hi))
     lake.record_done(flow, hi)
     return True
 

@@ -158,28 +158,28 @@ class Lake:
         if not self.fs.exists(marker):
             self.fs.touch(marker, TABLES[name].schema.json())
 
-    def replace_partitions(
-        self, name: str, df: DataFrame, emptied: list[tuple[int, int]] = ()
-    ) -> None:
-        """Replace the (year, month) partitions present in ``df``; empty ``emptied`` ones.
-
-        ``df`` must hold the complete new content of every partition it
-        touches.  Partitions left without rows are overwritten with an empty
-        file so no stale copy of a moved row survives there.
+    def replace_partitions(self, name: str, df: DataFrame, affected: list[tuple[int, int]]) -> None:
+        """Make ``df`` the complete content of the ``affected`` (year, month) partitions.
+
+        Partitions present in ``df`` are replaced by dynamic overwrite; an
+        affected partition left without rows is overwritten with an empty
+        file, so no stale copy of a moved row survives there.
         """
         spec = TABLES[name]
         cols = [f.name for f in spec.schema.fields]
         staged = self.staging(name)
         df.select(*cols).write.parquet(staged)
+        present = {
+            (r["year"], r["month"])
+            for r in self.spark.read.parquet(staged).select("year", "month").distinct().collect()
+        }
         self._publish_partitions(name, staged, spec.partitions)
-        data_cols = [c for c in cols if c not in spec.partitions]
-        empty = self.spark.createDataFrame(
-            [], T.StructType([f for f in spec.schema.fields if f.name in data_cols])
-        )
-        for y, m in emptied:
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/year={y}/month={m}")
+        data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
+        empty = self.spark.createDataFrame([], T.StructType(data_fields))
+        for y, m in affected:
+            if (y, m) not in present:
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/year={y}/month={m}")
         self.fs.delete_own(staged)
-        self.declare_one(name)
 
     def _publish_partitions(self, name: str, staged: str, partitions) -> None:
         (
