@@ -19,6 +19,6 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Exact cent sum divided by the count of non-NULL values."""
+    """Exact cent sum, as double, divided by the count of non-NULL values."""
     col = F.col(c) if isinstance(c, str) else c
-    return (F.sum(col.cast(CENTS)) / F.count(col)).cast("double")
+    return F.sum(col.cast(CENTS)).cast("double") / F.count(col)

@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_to_instant(c: Column, dtype: T.DataType) -> Column:
@@ -21,7 +23,7 @@ def wall_clock_to_instant(c: Column, dtype: T.DataType) -> Column:
         return c
     if not isinstance(dtype, T.TimestampNTZType):
         c = c.try_cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
 
 
 def instant_as_utc_text(c: Column) -> Column:
@@ -30,12 +32,12 @@ def instant_as_utc_text(c: Column) -> Column:
     The fraction is printed without trailing zeros and left out when the
     time is a whole second, which is how Spark prints timestamps.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ).cast("string")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()).cast("string")
 
 
 def utc_year(c: Column) -> Column:
-    return F.year(F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ))
+    return F.year(F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()))
 
 
 def utc_month(c: Column) -> Column:
-    return F.month(F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ))
+    return F.month(F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()))

@@ -1,13 +1,14 @@
 """Quartiles, interquartile fences and (chained) outlier filters.
 
 Exact quartiles use a distributed selection instead of an aggregate that keeps
-every distinct value of a group in one task.  Each round counts the values of
-a narrowing range in equal-width buckets (one shuffle of at most a few
-thousand small rows per group), the driver keeps the bucket that holds the
-wanted rank, and the range shrinks to that bucket's own minimum and maximum.
-Once a range holds few rows its distinct values are counted directly.  A
-handful of rounds settle any double; memory per task stays bounded whatever
-the data size or skew.
+every distinct value of a group in one task.  Round one is one aggregation
+over a data-independent histogram (binary octave and top mantissa bits of
+each value): it yields every group's count and the bucket holding each wanted
+rank.  Later rounds look only inside that bucket, either counting its
+distinct values when it holds few rows or splitting its own [min, max] into
+equal-width buckets.  Each round shuffles a few thousand small rows per
+group at most, so memory per task stays bounded whatever the data size or
+skew, and a typical pass needs two rounds.
 
 The exact quartile at p over n values is the smallest value v such that at
 least ceil(p * n) values are <= v (percentile_disc in SQL).  Approximate
@@ -71,7 +72,7 @@ class Quantiles:
     values: dict[tuple, list[float | None]] = field(default_factory=dict)
 
     def get(self, group: tuple = ()) -> tuple[int, list[float | None]]:
-        return self.n.get(group, 0), self.values.get(group, [None] * 0)
+        return self.n.get(group, 0), self.values.get(group, [])
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -98,44 +99,67 @@ def _group_key(row, gcols: list[str]) -> tuple:
     return tuple(row[g] for g in gcols)
 
 
+# Data-independent first round: finite values are bucketed by binary octave
+# and the top mantissa bits, a key that never decreases as the value grows.
+_MANTISSA_BUCKETS = 64
+_KEY_OFFSET = 70_000  # keeps octave * 64 + mantissa positive for any double
+
+
+def _log_bucket():
+    v = F.col(_V)
+    a = F.abs(v)
+    e = F.floor(F.log2(a))
+    m = F.floor((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(_MANTISSA_BUCKETS)))
+    m = F.least(F.greatest(m, F.lit(0)), F.lit(_MANTISSA_BUCKETS - 1))
+    mag = e * F.lit(_MANTISSA_BUCKETS) + m + F.lit(_KEY_OFFSET)
+    return F.when(v == 0, F.lit(0.0)).when(v > 0, mag).otherwise(-mag).cast("double")
+
+
 def exact_quantiles(
     df: DataFrame, column: str, probs: Sequence[float] = QUARTILES, group_cols: Sequence[str] = ()
 ) -> Quantiles:
-    """Exact quantiles of ``column`` per group; NULLs ignored, repeats counted."""
+    """Exact quantiles of ``column`` per group; NULLs ignored, repeats counted.
+
+    Round one is a single aggregation: per group, value kind and log bucket,
+    the row count, minimum and maximum.  It gives every group's size and a
+    histogram from which each wanted rank's bucket is read; later rounds look
+    only inside that bucket.
+    """
     values, gcols = _values(df, column, group_cols)
-    stats = (
-        values.groupBy(*gcols)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.count(F.when(F.col(_KIND) == k, 1)).alias(f"c{k}") for k in range(4)],
-            F.min(F.when(F.col(_KIND) == _FINITE, F.col(_V))).alias("lo"),
-            F.max(F.when(F.col(_KIND) == _FINITE, F.col(_V))).alias("hi"),
-        )
+    bucket = F.when(F.col(_KIND) == _FINITE, _log_bucket()).otherwise(F.lit(0.0))
+    hist = (
+        values.groupBy(*gcols, _KIND, bucket.alias("__key"))
+        .agg(F.count(F.lit(1)).alias("c"), F.min(_V).alias("mn"), F.max(_V).alias("mx"))
         .collect()
     )
+    per_group: dict[tuple, list] = {}
+    for r in hist:
+        per_group.setdefault(_group_key(r, gcols), []).append(r)
     result = Quantiles()
     targets: list[_Target] = []
-    for row in stats:
-        g = _group_key(row, gcols)
-        n = row["n"]
+    for g, rows in per_group.items():
+        rows.sort(key=lambda r: (r[_KIND], r["__key"]))
+        n = sum(r["c"] for r in rows)
         result.n[g] = n
         answers: list[float | None] = [None] * len(probs)
         result.values[g] = answers
-        c = [row[f"c{k}"] for k in range(4)]
         for tid, p in enumerate(probs):
             k = rank_of(p, n)
-            if k <= c[0]:
+            below = 0
+            for r in rows:
+                if below + r["c"] >= k:
+                    break
+                below += r["c"]
+            if r[_KIND] == _NEG_INF:
                 answers[tid] = float("-inf")
-            elif k <= c[0] + c[1]:
-                t = _Target(g, tid, k - c[0], row["lo"], row["hi"], rows=c[1])
-                if t.lo == t.hi:
-                    answers[tid] = t.lo
-                else:
-                    targets.append(t)
-            elif k <= c[0] + c[1] + c[2]:
+            elif r[_KIND] == _POS_INF:
                 answers[tid] = float("inf")
-            else:
+            elif r[_KIND] == _NAN:
                 answers[tid] = float("nan")
+            elif r["mn"] == r["mx"]:
+                answers[tid] = r["mn"]
+            else:
+                targets.append(_Target(g, tid, k, r["mn"], r["mx"], below=below, rows=r["c"]))
     finite = values.where(F.col(_KIND) == _FINITE)
     while targets:
         _refine(finite, gcols, targets)

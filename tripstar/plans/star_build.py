@@ -21,7 +21,7 @@ from tripstar.operators.dedup import dedup_by_key
 from tripstar.operators.keys import assign_surrogate_keys
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
-from tripstar.session import checkpoint_root
+from tripstar.session import reliable_checkpoint, spread
 
 KEY = "deterministic_hash_key"
 FENCED_MEASURES = ("trip_distance", "trip_duration", "average_speed")
@@ -53,13 +53,12 @@ def read_tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the session's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def measured(trips: DataFrame) -> DataFrame:
     """Typed, keyed, valid, measured trips of the whole table, checkpointed."""
-    return checkpointed(measured_trips(trips))
+    return checkpointed(measured_trips(spread(trips)))
 
 
 def fenced(measured_df: DataFrame, relative_error: float = 0.0) -> DataFrame:
@@ -96,10 +95,17 @@ DIM_SPECS = {
 }
 
 
-def dimension(silver: DataFrame, kind: str) -> DataFrame:
-    """One member per code (smallest attributes, NULL first) with surrogate keys."""
+def dimension(silver: DataFrame, kind: str, numbered: bool = True) -> DataFrame:
+    """One member per code (smallest attributes, NULL first) with surrogate keys.
+
+    ``numbered`` assigns keys as the lake does (dense, above zero); otherwise
+    the code itself serves as the key, which is as unique and stable and
+    needs no extra jobs for an unwritten star.
+    """
     code, sk, attrs = DIM_SPECS[kind]
     one = dedup_by_key(silver.select(code, *attrs), code, order=attrs)
+    if not numbered:
+        return one.select(F.col(code).cast("long").alias(sk), code, *attrs)
     return assign_surrogate_keys(one, code, sk, 0).select(sk, code, *attrs)
 
 
@@ -121,7 +127,7 @@ def build_star(t: Tables, relative_error: float = 0.0, trip_keys: bool = False)
     silver = fenced(measured(t.trips), relative_error)
     one = dedup_by_key(silver, KEY, order=("year", "month"))
     lk = silver_lookups(t)
-    dz, dp, dt = (checkpointed(dimension(lk[k], k)) for k in ("zone", "payment", "type"))
+    dz, dp, dt = (dimension(lk[k], k, numbered=False) for k in ("zone", "payment", "type"))
     fact = fact_rows(resolve_keys(one, dz, dp, dt))
     if trip_keys:
         fact = assign_surrogate_keys(fact, "trip_id", "trip_sk", 0)
