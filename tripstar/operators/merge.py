@@ -77,12 +77,12 @@ def upsert_rows(
     fresh = source.join(known.select(key), on=key, how="left_anti")
     numbered = assign_surrogate_keys(fresh, key, sk, current_max(target, sk))
     upserted = matched.select(*cols).unionByName(numbered.select(*cols))
-    replaced = target.join(source.select(key), on=key, how="left_semi")
+    replaced = target.join(source.select(key), on=key, how="left_semi").select(*cols)
     return upserted, replaced
 
 
 def upsert_whole(target: DataFrame, source: DataFrame, key: str, sk: str) -> DataFrame:
     """The full table after a whole-row upsert on ``key``."""
     upserted, _ = upsert_rows(target, source, key, sk)
-    untouched = target.join(source.select(key), on=key, how="left_anti")
-    return untouched.unionByName(upserted)
+    untouched = target.join(source.select(key), on=key, how="left_anti").select(*target.columns)
+    return untouched.unionByName(upserted.select(*target.columns))
