@@ -8,6 +8,8 @@ under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
 from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
 from tripstar.operators import diagnostics, reports
+from tripstar.operators.checks import star_checks
 from tripstar.operators.dedup import dedup_by_key
 from tripstar.operators.quantiles import (
     QUARTILES,
@@ -33,11 +36,14 @@ from tripstar.plans.star_build import (
     fenced,
     measured,
     read_tables,
+    Tables,
+    dimension,
     silver_lookups,
 )
+from tripstar.operators.star import resolve_keys
 from tripstar.session import work_dir
 from tripstar.sources.control import mark_landed, pending_months as control_pending
-from tripstar.sources.landing import land_lookup_files, land_trip_months
+from tripstar.sources import landing
 
 APPROX_ERROR = 0.01
 
@@ -173,11 +179,7 @@ def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     one = dedup_by_key(measured(t.trips), KEY, order=("year", "month"))
     lk = silver_lookups(t)
-    from tripstar.plans.star_build import dimension
-
     dz, dp, dt = (checkpointed(dimension(lk[k], k)) for k in ("zone", "payment", "type"))
-    from tripstar.operators.star import resolve_keys
-
     return resolve_keys(one, dz, dp, dt).select(
         F.col(KEY).alias("trip_id"),
         "pickup_zone_id",
@@ -323,20 +325,12 @@ def land_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land pending months into a new landing folder; report landed and missing months."""
     t = read_tables(spark, tables_dir)
     root = work_dir(spark, "landing")
-    from tripstar.sources import landing
-
-    result = landing.land_trip_months(spark, t.control, t.trips, f"{root}/landing/trips")
-    return result.report
+    return landing.land_trip_months(spark, t.control, t.trips, f"{root}/landing/trips").report
 
 
 def land_lookup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    root = work_dir(spark, "landing")
-    from tripstar.sources import landing
-
-    return landing.land_lookup_files(
-        spark, {"zone": t.zones, "payment": t.payments, "type": t.types}, root
-    )
+    return land_lookups_into(Lake(spark, work_dir(spark, "landing")), t)
 
 
 def _new_lake(spark: SparkSession, label: str) -> Lake:
@@ -358,19 +352,14 @@ def bronze_lookups_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     lake = _new_lake(spark, "lake")
     lake.declare()
-    land_lookup_files_into(lake, t)
+    land_lookups_into(lake, t)
     for kind in flows.LOOKUPS:
         flows.load_bronze_lookup(lake, kind)
     return lookup_load_summary(lake)
 
 
-def land_lookup_files_into(lake: Lake, t) -> DataFrame:
-    return land_lookup_files_lake(lake, t)
-
-
-def land_lookup_files_lake(lake: Lake, t) -> DataFrame:
-    from tripstar.sources import landing
-
+def land_lookups_into(lake: Lake, t: Tables) -> DataFrame:
+    """Land the three lookup tables as CSV files under the lake root."""
     return landing.land_lookup_files(
         lake.spark, {"zone": t.zones, "payment": t.payments, "type": t.types}, lake.root
     )
@@ -382,7 +371,7 @@ def lookup_load_summary(lake: Lake) -> DataFrame:
     parts = []
     for kind, spec in flows.LOOKUPS.items():
         df = lake.read(spec.bronze)
-        rel = F.regexp_replace(F.col("file_name"), "^" + _regex_escape(root) + "/", "")
+        rel = F.regexp_replace(F.col("file_name"), "^" + re.escape(root) + "/", "")
         parts.append(
             df.select(F.lit(spec.bronze).alias("table_name"), rel.alias("file_name"))
             .groupBy("table_name", "file_name")
@@ -394,12 +383,6 @@ def lookup_load_summary(lake: Lake) -> DataFrame:
     return out
 
 
-def _regex_escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First refresh from empty storage; rows per table afterwards."""
     lake = _new_lake(spark, "lake")
@@ -425,7 +408,7 @@ def _lookup_silver(spark: SparkSession, tables_dir: str, kind: str) -> Lake:
     t = read_tables(spark, tables_dir)
     lake = _new_lake(spark, "lake")
     lake.declare()
-    land_lookup_files_lake(lake, t)
+    land_lookups_into(lake, t)
     flows.load_bronze_lookup(lake, kind)
     flows.refresh_silver_lookup(lake, kind)
     return lake
@@ -520,8 +503,6 @@ def star_schema_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diagnostics_star_checks(lake: Lake) -> DataFrame:
-    from tripstar.operators.checks import star_checks
-
     return star_checks(
         fact=lake.read("gold.fact_trips"),
         dims={k: (lake.read(s.dim), s.code, s.sk) for k, s in flows.LOOKUPS.items()},
