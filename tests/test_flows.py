@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tripstar.plans import flows
-from tripstar.plans.jobs import compare_snapshots, diagnostics_star_checks, snapshot
+from tripstar.plans.jobs import (
+    checkpointed,
+    compare_snapshots,
+    diagnostics_star_checks,
+    snapshot,
+)
 from tripstar.plans.lake import TABLES, Lake
 from tripstar.plans.star_build import read_tables
 
@@ -26,6 +31,13 @@ def held_back(control, year: str, month: str):
     return control.withColumn("enabled", F.when(hit, False).otherwise(F.col("enabled")))
 
 
+def frozen(lake: Lake) -> dict:
+    """Checkpointed copies of every table and the control table."""
+    out = {name: checkpointed(lake.read(name)) for name in TABLES}
+    out["fetch_control"] = checkpointed(flows.control_table(lake))
+    return out
+
+
 def new_lake(spark) -> Lake:
     return Lake(spark, tempfile.mkdtemp(prefix="lake-", dir=os.environ.get("TMPDIR", "/tmp")))
 
@@ -43,13 +55,17 @@ def runs(spark):
         held_back(t.control, "2024", "12"),
     )
     flows.refresh(lake, first, relative_error=0.0)
-    after_first = snapshot(lake)
+    after_first = frozen(lake)
     second = flows.Sources(t.trips, t.zones, t.payments, t.types, t.control)
     flows.refresh(lake, second, relative_error=0.0)
-    after_second = snapshot(lake)
+    after_second = frozen(lake)
+    digest_second = snapshot(lake)
     flows.refresh(lake, flows.Sources(t.trips, t.zones, t.payments, t.types), relative_error=0.0)
-    after_third = snapshot(lake)
-    return dict(t=t, lake=lake, first=first, s1=after_first, s2=after_second, s3=after_third)
+    digest_third = snapshot(lake)
+    return dict(
+        t=t, lake=lake, first=first, s1=after_first, s2=after_second, d2=digest_second,
+        d3=digest_third,
+    )
 
 
 def rows(df):
@@ -100,7 +116,7 @@ def test_late_zones_join_the_dimension_but_old_facts_keep_null_keys(runs):
 
 def test_rerun_with_nothing_new_changes_nothing(runs):
     lake = runs["lake"]
-    same = compare_snapshots(lake, runs["s2"], runs["s3"], "unchanged").collect()
+    same = compare_snapshots(lake, runs["d2"], runs["d3"], "unchanged").collect()
     assert all(r.unchanged for r in same), [r.table_name for r in same if not r.unchanged]
 
 
@@ -128,7 +144,7 @@ def test_replay_after_a_stop_equals_a_clean_run(spark, runs):
             flows.refresh(lake, runs["first"], relative_error=0.0)
     lake.record_done = original
     flows.refresh(lake, runs["first"], relative_error=0.0)
-    replayed = snapshot(lake)
+    replayed = frozen(lake)
     for name in TABLES:
         if name.startswith("bronze"):
             continue

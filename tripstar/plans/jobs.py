@@ -475,25 +475,34 @@ def refresh_nothing_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_snapshots(lake, before, snapshot(lake), "unchanged")
 
 
-def snapshot(lake: Lake, include_control: bool = True) -> dict[str, DataFrame]:
-    """Checkpointed copies of every table (and the control table)."""
-    out = {name: checkpointed(lake.read(name)) for name in TABLES}
-    if include_control:
-        out["fetch_control"] = checkpointed(flows.control_table(lake))
-    return out
-
+def table_digest(df: DataFrame, drop: tuple[str, ...] = ()) -> tuple[int, int]:
+    """Row count and exact sum of 64-bit row hashes: equal multisets, equal digests.
 
-def same_rows(a: DataFrame, b: DataFrame, drop: tuple[str, ...] = ()) -> bool:
-    """True when both hold the same multiset of rows (ignoring ``drop`` columns)."""
-    cols = [c for c in a.columns if c not in drop]
-    a, b = a.select(*cols), b.select(*cols)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    One aggregation, independent of row order and partitioning; two tables
+    with equal digests hold the same rows except with negligible probability.
+    """
+    cols = [c for c in df.columns if c not in drop]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
+def snapshot(
+    lake: Lake, include_control: bool = True, views: dict | None = None, drop: tuple = ()
+) -> dict[str, tuple[int, int]]:
+    """Digests of every table (and of the control table)."""
+    frames = {name: lake.read(name) for name in TABLES}
+    if include_control:
+        frames["fetch_control"] = flows.control_table(lake)
+    for name, fn in (views or {}).items():
+        frames[name] = fn(frames[name])
+    return {name: table_digest(df, drop) for name, df in frames.items()}
 
 
-def compare_snapshots(
-    lake: Lake, before: dict, after: dict, label: str, drop: tuple[str, ...] = ()
-) -> DataFrame:
-    rows = [(name, same_rows(before[name], after[name], drop)) for name in before]
+def compare_snapshots(lake: Lake, before: dict, after: dict, label: str) -> DataFrame:
+    rows = [(name, before[name] == after[name]) for name in before]
     return lake.spark.createDataFrame(rows, f"table_name string, {label} boolean")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tripstar.plans.fs import FileSystem
 from tripstar.schemas import TRIP_SOURCE_COLUMNS
+from tripstar.session import spread
 from tripstar.sources.control import pending_months
 
 # CSV dialect of landed lookups: header, comma, every field quoted, backslash
@@ -90,8 +91,10 @@ def land_trip_months(
         if counts.get(ym, 0) > 0 and not fs.exists(month_folder(landing_dir, *map(str, ym)))
     ]
     if todo:
+        # Every task writes its share of every month, so a month holding most
+        # of the data is still written in parallel.
         (
-            source.where(_months_filter(todo))
+            spread(source.where(_months_filter(todo)))
             .select(
                 *TRIP_SOURCE_COLUMNS,
                 F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
