@@ -184,6 +184,7 @@ class Lake:
     def _publish_partitions(self, name: str, staged: str, partitions) -> None:
         (
             self.spark.read.parquet(staged)
+            .hint("rebalance", *partitions)
             .write.partitionBy(*partitions)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

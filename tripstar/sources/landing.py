@@ -1,9 +1,10 @@
 """Landing copies: monthly trip records and lookup CSV files.
 
 Trip months are written in one Spark job into ``year=YYYY/month=MM`` folders
-with dynamic partition overwrite, so every task writes its share of every
-month (a month holding most of the data is still written in parallel) and a
-month folder only appears once its files are complete.  A month whose folder
+with dynamic partition overwrite after a rebalance on the folder columns, so
+a small month becomes one file, a month holding most of the data is still
+written by many tasks, and a month folder only appears once its files are
+complete.  A month whose folder
 already exists is not copied again: a file stream would otherwise see the
 new part files as new data.
 
@@ -23,7 +24,6 @@ from pyspark.sql import types as T
 
 from tripstar.plans.fs import FileSystem
 from tripstar.schemas import TRIP_SOURCE_COLUMNS
-from tripstar.session import spread
 from tripstar.sources.control import pending_months
 
 # CSV dialect of landed lookups: header, comma, every field quoted, backslash
@@ -91,15 +91,17 @@ def land_trip_months(
         if counts.get(ym, 0) > 0 and not fs.exists(month_folder(landing_dir, *map(str, ym)))
     ]
     if todo:
-        # Every task writes its share of every month, so a month holding most
-        # of the data is still written in parallel.
+        # Rebalancing on the folder columns lets adaptive execution give a
+        # small month one file and split a month holding most of the data
+        # over many tasks.
         (
-            spread(source.where(_months_filter(todo)))
+            source.where(_months_filter(todo))
             .select(
                 *TRIP_SOURCE_COLUMNS,
                 F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
                 F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
             )
+            .hint("rebalance", "year", "month")
             .write.partitionBy("year", "month")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

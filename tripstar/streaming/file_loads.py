@@ -56,6 +56,8 @@ def load_new_files(
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
+        if partition_by:
+            batch = batch.hint("rebalance", *partition_by)
         writer = batch.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
