@@ -36,6 +36,9 @@ PAIRS = [
     ("payment_normalize", sql.PAYMENT_NORMALIZE),
     ("trip_type_normalize", sql.TRIP_TYPE_NORMALIZE),
     ("zone_normalize_split", sql.ZONE_NORMALIZE_SPLIT),
+    ("hourly_demand", sql.HOURLY_DEMAND),
+    ("borough_flows", sql.BOROUGH_FLOWS),
+    ("quality_funnel", sql.QUALITY_FUNNEL),
 ]
 
 

@@ -41,3 +41,8 @@ def utc_year(c: Column) -> Column:
 
 def utc_month(c: Column) -> Column:
     return F.month(F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()))
+
+
+def utc_wall_clock(c: Column) -> Column:
+    """An instant's UTC wall clock as a timestamp without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.money import exact_avg, exact_sum
+from tripstar.functions.time import utc_wall_clock
 from tripstar.operators.star import broadcast_if_small
 
 
@@ -160,3 +161,47 @@ def fare_revenue_by_label(trips: DataFrame, payment_labels: DataFrame) -> DataFr
         "fare_revenue",
         _place("fare_revenue", "payment_type").alias("place"),
     )
+
+
+def hourly_demand(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance by pickup weekday (1 = Monday) and hour.
+
+    Times are read as UTC wall clock, the way they are stored.
+    """
+    ntz = utc_wall_clock(F.col("pickup_datetime"))
+    weekday = ((F.dayofweek(ntz) + 5) % 7 + 1).cast("int")
+    return (
+        fact.select(
+            weekday.alias("weekday"),
+            F.hour(ntz).alias("hour"),
+            "total_amount",
+            "trip_distance",
+        )
+        .groupBy("weekday", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_avg("trip_distance").alias("avg_distance"),
+        )
+    )
+
+
+def borough_flows(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """Trips and revenue from each pickup borough to each drop-off borough."""
+    boroughs = broadcast_if_small(dim_zone.select("zone_sk", "borough"))
+    pu = boroughs.select(
+        F.col("zone_sk").alias("pickup_zone_sk"), F.col("borough").alias("pickup_borough")
+    )
+    do = boroughs.select(
+        F.col("zone_sk").alias("dropoff_zone_sk"), F.col("borough").alias("dropoff_borough")
+    )
+    return (
+        fact.join(pu, on="pickup_zone_sk", how="left")
+        .join(do, on="dropoff_zone_sk", how="left")
+        .groupBy("pickup_borough", "dropoff_borough")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_avg("trip_distance").alias("avg_distance"),
+        )
+    )

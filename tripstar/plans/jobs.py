@@ -273,9 +273,30 @@ def flagship_fare_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fare_revenue_by_label(one, labels)
 
 
+def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.hourly_demand(_exact_star(spark, tables_dir).fact)
+
+
+def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _exact_star(spark, tables_dir)
+    return reports.borough_flows(s.fact, s.dim_zone)
+
+
 # -- diagnostics ----------------------------------------------------------------------------
 
 
+def quality_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per landing month at each silver stage, with exact one-batch fences."""
+    t = read_tables(spark, tables_dir)
+    m = measured(t.trips)
+    _, passes = chained_fence_filter(m, FENCED_MEASURES)
+    fences = [
+        (p.column, p.fences[0][3], p.fences[0][4]) if p.fences else (p.column, None, None)
+        for p in passes
+    ]
+    return diagnostics.quality_funnel(t.trips, m, fences)
+
+
 def duplicate_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = read_tables(spark, tables_dir).trips
     keyed = add_content_key(cast_trips(trips, keep=("file_name",)))

@@ -388,3 +388,36 @@ WHERE code IS NOT NULL AND NOT EXISTS (
   UNION ALL SELECT 1 FROM pay_codes p WHERE r.role = 'payment' AND p.code = r.code
   UNION ALL SELECT 1 FROM type_codes t WHERE r.role = 'trip_type' AND t.code = r.code)
 GROUP BY role, code"""
+
+HOURLY_DEMAND = f"""WITH {FACT}
+SELECT isodow(pickup_datetime)::INTEGER AS weekday, hour(pickup_datetime)::INTEGER AS hour,
+       count(*)::BIGINT AS trips,
+       sum(CAST(total_amount AS DECIMAL(18,2)))::DOUBLE AS total_revenue,
+       sum(CAST(trip_distance AS DECIMAL(18,2)))::DOUBLE / count(*) AS avg_distance
+FROM fact GROUP BY ALL"""
+
+BOROUGH_FLOWS = f"""WITH {FACT}
+SELECT pu.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*)::BIGINT AS trips,
+       sum(CAST(f.total_amount AS DECIMAL(18,2)))::DOUBLE AS total_revenue,
+       sum(CAST(f.trip_distance AS DECIMAL(18,2)))::DOUBLE / count(*) AS avg_distance
+FROM fact f
+LEFT JOIN zones pu ON f.pickup_zone_id = pu.zone_id
+LEFT JOIN zones dz ON f.dropoff_zone_id = dz.zone_id
+GROUP BY ALL"""
+
+QUALITY_FUNNEL = f"""WITH {TRIP_STAGES},{CHAINED},
+r AS (SELECT year, month, count(*) AS records FROM typed GROUP BY ALL),
+v AS (SELECT year, month, count(*) AS valid FROM measured GROUP BY ALL),
+p1 AS (SELECT year, month, count(*) AS c FROM pass1 GROUP BY ALL),
+p2 AS (SELECT year, month, count(*) AS c FROM pass2 GROUP BY ALL),
+p3 AS (SELECT year, month, count(*) AS c, count(DISTINCT deterministic_hash_key) AS k
+       FROM pass3 GROUP BY ALL)
+SELECT r.year, r.month, r.records::BIGINT AS records,
+       coalesce(v.valid, 0)::BIGINT AS valid,
+       coalesce(p1.c, 0)::BIGINT AS after_distance,
+       coalesce(p2.c, 0)::BIGINT AS after_duration,
+       coalesce(p3.c, 0)::BIGINT AS after_speed,
+       coalesce(p3.k, 0)::BIGINT AS distinct_keys
+FROM r
+LEFT JOIN v USING (year, month) LEFT JOIN p1 USING (year, month)
+LEFT JOIN p2 USING (year, month) LEFT JOIN p3 USING (year, month)"""
