@@ -46,3 +46,8 @@ def utc_month(c: Column) -> Column:
 def utc_wall_clock(c: Column) -> Column:
     """An instant's UTC wall clock as a timestamp without zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+
+
+def utc_year_month(c: Column) -> Column:
+    """yyyymm of an instant's UTC wall clock, as int."""
+    return (utc_year(c) * 100 + utc_month(c)).cast("int")

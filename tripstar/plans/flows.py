@@ -10,6 +10,8 @@ rows and overwrites them in place.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -19,9 +21,11 @@ from pyspark.sql.types import StructType
 
 from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
+from tripstar.functions.time import utc_year_month
 from tripstar.functions.trips import measured_trips
 from tripstar.operators.dedup import dedup_by_key
-from tripstar.operators.merge import new_rows, upsert, upsert_rows
+from tripstar.operators.keys import assign_surrogate_keys, current_max
+from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, instant, now_micros
@@ -220,13 +224,23 @@ def refresh_silver_trips(
         survivors = fence_batches(measured, relative_error)
         if len(todo) > 1:
             survivors = first_batch_rows(survivors, KEY)
-        earlier = lake.read(flow).where(F.col("batch_id") < min(todo))
-        fresh = new_rows(earlier, survivors, KEY).withColumn(
-            "modified_on", instant(now_micros())
+        survivors = survivors.withColumn("pickup_month", utc_year_month(F.col("pickup_datetime")))
+        months = pickup_months(survivors)
+        # Keys of earlier batches, read only for the pickup months at hand.
+        earlier = (
+            lake.read("silver.trip_keys")
+            .where((F.col("batch_id") < min(todo)) & F.col("pickup_month").isin(months))
+            .select(KEY, "pickup_month")
         )
-        lake.write_batches(flow, fresh)
+        fresh = survivors.join(earlier, on=[KEY, "pickup_month"], how="left_anti")
+        lake.write_batches(flow, fresh.withColumn("modified_on", instant(now_micros())))
     finally:
         measured.unpersist()
+    written = lake.read(flow).where(F.col("batch_id").isin(todo))
+    lake.write_batches(
+        "silver.trip_keys",
+        written.select(KEY, utc_year_month(F.col("pickup_datetime")).alias("pickup_month"), "batch_id"),
+    )
     lake.record_done(flow, max(todo))
     return todo
 
@@ -317,32 +331,57 @@ def fact_source_rows(lake: Lake, lo: int, hi: int) -> DataFrame:
     return fact_rows(resolve_keys(one, dims["zone"], dims["payment"], dims["type"]))
 
 
+def pickup_months(df: DataFrame) -> list[int]:
+    """Distinct pickup months (yyyymm) of a frame: one value per calendar month."""
+    return sorted(r[0] for r in df.select("pickup_month").distinct().collect() if r[0] is not None)
+
+
 def upsert_fact(lake: Lake, source: DataFrame) -> None:
     """Upsert fact rows (one per trip_id, no trip_sk) into the fact table.
 
     Matched trips take every new value, keep their trip_sk and may move to
     another (year, month) partition; new trips are numbered above the current
-    maximum.  Only partitions that gain, lose or change rows are rewritten,
-    and a partition left empty is emptied, so no stale copy survives.
+    maximum.  Existing keys are looked up in the fact key index for the
+    source's pickup months only.  The index is written before the fact, so a
+    replay finds keys already handed out.  Only fact partitions that gain,
+    lose or change rows are rewritten, and one left empty is emptied.
     """
     flow = "gold.fact_trips"
     spark = lake.spark
-    # Stage the source once: key assignment and the rewrite read it several
+    # Stage the source once: key assignment and the rewrites read it several
     # times, and the staged copy cuts the lineage.
     staged_rows = lake.staging(flow)
-    source.write.parquet(staged_rows)
+    source.withColumn("pickup_month", utc_year_month(F.col("pickup_datetime"))).write.parquet(
+        staged_rows
+    )
     rows = spark.read.parquet(staged_rows)
-    target = lake.read(flow)
-    upserted, replaced = upsert_rows(target, rows, "trip_id", "trip_sk")
+    months = pickup_months(rows)
+    index = lake.read("gold.fact_keys")
+    known = index.where(F.col("pickup_month").isin(months))
+    matched = rows.join(known.select("trip_id", "trip_sk"), on="trip_id", how="inner")
+    fresh = rows.join(known.select("trip_id"), on="trip_id", how="left_anti")
+    start = current_max(index, "trip_sk")
+    numbered = assign_surrogate_keys(fresh, "trip_id", "trip_sk", start)
+    cols = [*S.columns(S.FACT_TRIPS), "pickup_month"]
     staged = lake.staging(flow)
-    upserted.write.parquet(staged)
+    matched.select(*cols).unionByName(numbered.select(*cols)).write.parquet(staged)
     up = spark.read.parquet(staged)
-    touched = up.select("year", "month").union(replaced.select("year", "month")).distinct()
+    moved_from = known.join(up.select("trip_id"), on="trip_id", how="left_semi")
+    touched = up.select("year", "month").union(moved_from.select("year", "month")).distinct()
     affected = [(r["year"], r["month"]) for r in touched.collect()]
+    if months:
+        keys = (
+            known.join(up.select("trip_id"), on="trip_id", how="left_anti")
+            .unionByName(up.select(*S.columns(S.FACT_KEYS)))
+        )
+        lake.replace_partitions("gold.fact_keys", keys, [(m,) for m in months])
     if affected:
-        parts = spark.createDataFrame(affected, "year int, month int")
+        target = lake.read(flow)
+        in_affected = reduce(
+            or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in affected]
+        )
         content = (
-            target.join(F.broadcast(parts), on=["year", "month"], how="left_semi")
+            target.where(in_affected)
             .join(up.select("trip_id"), on="trip_id", how="left_anti")
             .unionByName(up.select(*target.columns))
         )

@@ -47,6 +47,13 @@ TABLES: dict[str, TableSpec] = {
     "gold.fact_trips": TableSpec(S.FACT_TRIPS, ("year", "month")),
 }
 
+# Key indexes kept beside the merge targets (see schemas).
+KEY_INDEXES: dict[str, TableSpec] = {
+    "silver.trip_keys": TableSpec(S.SILVER_TRIP_KEYS, ("pickup_month",), batched=True),
+    "gold.fact_keys": TableSpec(S.FACT_KEYS, ("pickup_month",)),
+}
+SPECS: dict[str, TableSpec] = {**TABLES, **KEY_INDEXES}
+
 # Landing layout under the root: trip months and the three lookup folders.
 LANDING_TRIPS = "landing/trips"
 LANDING_LOOKUPS = {
@@ -88,13 +95,13 @@ class Lake:
     # -- declaration and reads -------------------------------------------------
     def declare(self) -> None:
         """Create every table folder with its schema, if missing (idempotent)."""
-        for name, spec in TABLES.items():
+        for name, spec in SPECS.items():
             marker = f"{self.path(name)}/_schema.json"
             if not self.fs.exists(marker):
                 self.fs.touch(marker, spec.schema.json())
 
     def read_schema(self, name: str) -> T.StructType:
-        spec = TABLES[name]
+        spec = SPECS[name]
         fields = list(spec.schema.fields)
         if spec.batched:
             fields = fields + list(S.BATCH.fields)
@@ -135,7 +142,7 @@ class Lake:
         Rows are staged first, then moved in with dynamic partition overwrite,
         which replaces exactly the (batch_id, ...) partitions present.
         """
-        spec = TABLES[name]
+        spec = SPECS[name]
         cols = [f.name for f in self.read_schema(name).fields]
         staged = self.staging(name)
         df.select(*cols).write.parquet(staged)
@@ -144,7 +151,7 @@ class Lake:
 
     def write_whole(self, name: str, df: DataFrame) -> None:
         """Replace a whole table with ``df`` (staged first)."""
-        cols = [f.name for f in TABLES[name].schema.fields]
+        cols = [f.name for f in SPECS[name].schema.fields]
         staged = self.staging(name)
         df.select(*cols).write.parquet(staged)
         self.spark.read.parquet(staged).select(*cols).write.mode("overwrite").parquet(
@@ -156,29 +163,31 @@ class Lake:
     def declare_one(self, name: str) -> None:
         marker = f"{self.path(name)}/_schema.json"
         if not self.fs.exists(marker):
-            self.fs.touch(marker, TABLES[name].schema.json())
+            self.fs.touch(marker, SPECS[name].schema.json())
 
-    def replace_partitions(self, name: str, df: DataFrame, affected: list[tuple[int, int]]) -> None:
-        """Make ``df`` the complete content of the ``affected`` (year, month) partitions.
+    def replace_partitions(self, name: str, df: DataFrame, affected: list[tuple]) -> None:
+        """Make ``df`` the complete content of the ``affected`` partitions.
 
-        Partitions present in ``df`` are replaced by dynamic overwrite; an
-        affected partition left without rows is overwritten with an empty
-        file, so no stale copy of a moved row survives there.
+        ``affected`` lists partition values in the table's partition column
+        order.  Partitions present in ``df`` are replaced by dynamic
+        overwrite; an affected partition left without rows is overwritten
+        with an empty file, so no stale copy of a moved row survives there.
         """
-        spec = TABLES[name]
+        spec = SPECS[name]
         cols = [f.name for f in spec.schema.fields]
+        parts = list(spec.partitions)
         staged = self.staging(name)
         df.select(*cols).write.parquet(staged)
         present = {
-            (r["year"], r["month"])
-            for r in self.spark.read.parquet(staged).select("year", "month").distinct().collect()
+            tuple(r) for r in self.spark.read.parquet(staged).select(*parts).distinct().collect()
         }
         self._publish_partitions(name, staged, spec.partitions)
         data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
         empty = self.spark.createDataFrame([], T.StructType(data_fields))
-        for y, m in affected:
-            if (y, m) not in present:
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/year={y}/month={m}")
+        for values in affected:
+            if tuple(values) not in present:
+                folder = "/".join(f"{c}={v}" for c, v in zip(parts, values))
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
         self.fs.delete_own(staged)
 
     def _publish_partitions(self, name: str, staged: str, partitions) -> None:
