@@ -9,6 +9,7 @@ under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -496,30 +497,37 @@ def refresh_nothing_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_snapshots(lake, before, snapshot(lake), "unchanged")
 
 
-def table_digest(df: DataFrame, drop: tuple[str, ...] = ()) -> tuple[int, int]:
-    """Row count and exact sum of 64-bit row hashes: equal multisets, equal digests.
+def _digest(df: DataFrame, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
+    """One row: table name, row count and exact sum of 64-bit row hashes.
 
-    One aggregation, independent of row order and partitioning; two tables
-    with equal digests hold the same rows except with negligible probability.
+    Independent of row order and partitioning; two tables with equal digests
+    hold the same rows except with negligible probability.
     """
     cols = [c for c in df.columns if c not in drop]
-    row = df.agg(
+    return df.agg(
+        F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"] or 0)
+        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+    )
+
+
+def table_digest(df: DataFrame, drop: tuple[str, ...] = ()) -> tuple[int, int]:
+    row = _digest(df, "", drop).first()
+    return int(row["n"]), int(row["h"])
 
 
 def snapshot(
     lake: Lake, include_control: bool = True, views: dict | None = None, drop: tuple = ()
 ) -> dict[str, tuple[int, int]]:
-    """Digests of every table (and of the control table)."""
+    """Digests of every table (and of the control table), computed in one job."""
     frames = {name: lake.read(name) for name in TABLES}
     if include_control:
         frames["fetch_control"] = flows.control_table(lake)
     for name, fn in (views or {}).items():
         frames[name] = fn(frames[name])
-    return {name: table_digest(df, drop) for name, df in frames.items()}
+    parts = [_digest(df, name, drop) for name, df in frames.items()]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["table_name"]: (int(r["n"]), int(r["h"])) for r in rows}
 
 
 def compare_snapshots(lake: Lake, before: dict, after: dict, label: str) -> DataFrame:
