@@ -15,6 +15,7 @@ from tripstar.functions.trips import add_content_key, add_measures, cast_trips,
 from tripstar.operators.dedup import dedup_by_key
 from tripstar.operators.keys import assign_surrogate_keys, extend_key_map
 from tripstar.operators.merge import insert_only, upsert, upsert_whole
+from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.operators.quantiles import (
     approx_quantiles,
     chained_fence_filter,
@@ -367,3 +368,34 @@ def test_dedup_picks_deterministic_winner(spark):
     )
     out = rows(dedup_by_key(df.repartition(3), "key", order=("year", "month")))
     assert out == [("j", 2023, 1, "z"), ("k", 2024, 2, "y")]
+
+
+# -- properties -------------------------------------------------------------------------
+
+
+def test_star_join_keeps_every_trip_once(spark):
+    trips = measured(spark, {}, {"PULocationID": 999}, {"payment_type": 7}, {"trip_type": 2})
+    zones = spark.createDataFrame(
+        [(1, 74, "A", "Core", "x", None), (2, 75, "B", "Core", "y", None)],
+        "zone_sk long, zone_id int, borough string, service_zone string, zone1 string, "
+        "zone2 string",
+    )
+    pay = spark.createDataFrame([(1, 1, "Card")], "payment_type_sk long, payment_type_id int, "
+                                "payment_type string")
+    typ = spark.createDataFrame([(1, 1, "Street")], "trip_type_sk long, trip_type_id int, "
+                                "trip_type string")
+    fact = fact_rows(resolve_keys(trips, zones, pay, typ))
+    assert fact.count() == trips.count() == 4
+    unmatched = fact.where("pickup_zone_sk IS NULL OR payment_type_sk IS NULL "
+                           "OR trip_type_sk IS NULL").count()
+    assert unmatched == 3
+
+
+def test_exact_fences_do_not_depend_on_partitioning(spark):
+    rng = random.Random(11)
+    rows = [(float(round(rng.lognormvariate(1, 1), 2)), float(round(rng.gauss(10, 4), 2)))
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    a, _ = chained_fence_filter(df.repartition(1), ["x", "y"])
+    b, _ = chained_fence_filter(df.repartition(13), ["x", "y"])
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

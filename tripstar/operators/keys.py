@@ -2,7 +2,7 @@
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id``
 depends on partitioning.  Instead new keys are spread over hash buckets, the
-small table of bucket sizes is turned into offsets on the driver, and rows
+small table of bucket sizes is turned into offsets on the Spark driver, and rows
 are numbered inside their bucket.  The result is unique, dense from
 ``start + 1``, and the same for the same set of keys however the data is
 partitioned, so a recomputed task reproduces its keys.
