@@ -39,6 +39,7 @@ PAIRS = [
     ("hourly_demand", sql.HOURLY_DEMAND),
     ("borough_flows", sql.BOROUGH_FLOWS),
     ("quality_funnel", sql.QUALITY_FUNNEL),
+    ("batch_fences", sql.BATCH_FENCES),
 ]
 
 

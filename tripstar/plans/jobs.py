@@ -157,13 +157,16 @@ def batch_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     final = {
         (r["year"], r["month"]): r["count"] for r in survivors.groupBy(*groups).count().collect()
     }
+    # Every batch gets a row per pass, also once an earlier pass kept none of it.
+    batches = sorted(passes[0].rows_in) if passes else []
     out = []
     for i, p in enumerate(passes):
         fences_by_group = {r[:2]: r for r in p.fences}
         nxt = passes[i + 1].rows_in if i + 1 < len(passes) else final
-        for g, rows_in in sorted(p.rows_in.items()):
+        for g in batches:
             f = fences_by_group.get(g)
             q1, q3, lf, uf = (f[3], f[4], f[5], f[6]) if f else (None, None, None, None)
+            rows_in = p.rows_in.get(g, 0)
             out.append((*g, p.column, p.pass_no, rows_in, q1, q3, lf, uf, nxt.get(g, 0)))
     return spark.createDataFrame(out, BATCH_FENCE_SCHEMA)
 

@@ -421,3 +421,55 @@ SELECT r.year, r.month, r.records::BIGINT AS records,
 FROM r
 LEFT JOIN v USING (year, month) LEFT JOIN p1 USING (year, month)
 LEFT JOIN p2 USING (year, month) LEFT JOIN p3 USING (year, month)"""
+
+
+def _batch_pass(name: str, source: str, column: str) -> str:
+    """Per landing month: {name}_f (fences) and {name} (rows within them)."""
+    return f"""
+{name}_ranked AS (
+  SELECT year, month, {column} AS x,
+         row_number() OVER (PARTITION BY year, month ORDER BY {column}) AS rn,
+         count(*) OVER (PARTITION BY year, month) AS n
+  FROM {source} WHERE {column} IS NOT NULL
+),
+{name}_q AS (
+  SELECT year, month, min(x) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1,
+         min(x) FILTER (WHERE rn >= ceil(0.75 * n)) AS q3
+  FROM {name}_ranked GROUP BY year, month
+),
+{name}_f AS (
+  SELECT year, month, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence,
+         q3 + 1.5 * (q3 - q1) AS upper_fence
+  FROM {name}_q
+),
+{name} AS (
+  SELECT s.* FROM {source} s JOIN {name}_f f USING (year, month)
+  WHERE s.{column} >= f.lower_fence AND s.{column} <= f.upper_fence
+)"""
+
+
+def _batch_report(i: int, name: str, source: str, column: str) -> str:
+    return f"""
+SELECT g.year, g.month, '{column}' AS attribute, {i} AS pass_no,
+       coalesce(a.c, 0)::BIGINT AS rows_in, f.q1, f.q3, f.lower_fence, f.upper_fence,
+       coalesce(b.c, 0)::BIGINT AS rows_out
+FROM batches g
+LEFT JOIN (SELECT year, month, count(*) AS c FROM {source} GROUP BY ALL) a USING (year, month)
+LEFT JOIN {name}_f f USING (year, month)
+LEFT JOIN (SELECT year, month, count(*) AS c FROM {name} GROUP BY ALL) b USING (year, month)"""
+
+
+BATCH_FENCES = (
+    f"WITH {TRIP_STAGES},"
+    + _batch_pass("b1", "measured", "trip_distance")
+    + ","
+    + _batch_pass("b2", "b1", "trip_duration")
+    + ","
+    + _batch_pass("b3", "b2", "average_speed")
+    + ",\nbatches AS (SELECT DISTINCT year, month FROM measured)"
+    + _batch_report(1, "b1", "measured", "trip_distance")
+    + "\nUNION ALL"
+    + _batch_report(2, "b2", "b1", "trip_duration")
+    + "\nUNION ALL"
+    + _batch_report(3, "b3", "b2", "average_speed")
+)
