@@ -342,8 +342,9 @@ def upsert_fact(lake: Lake, source: DataFrame) -> None:
     Matched trips take every new value, keep their trip_sk and may move to
     another (year, month) partition; new trips are numbered above the current
     maximum.  Existing keys are looked up in the fact key index for the
-    source's pickup months only.  The index is written before the fact, so a
-    replay finds keys already handed out.  Only fact partitions that gain,
+    source's pickup months only.  The key high-water mark is recorded before
+    the index and the index before the fact, so a replay reuses keys already
+    handed out and never hands out one twice.  Only fact partitions that gain,
     lose or change rows are rewritten, and one left empty is emptied.
     """
     flow = "gold.fact_trips"
@@ -360,12 +361,20 @@ def upsert_fact(lake: Lake, source: DataFrame) -> None:
     known = index.where(F.col("pickup_month").isin(months))
     matched = rows.join(known.select("trip_id", "trip_sk"), on="trip_id", how="inner")
     fresh = rows.join(known.select("trip_id"), on="trip_id", how="left_anti")
-    start = current_max(index, "trip_sk")
+    # Keys are numbered above the recorded high-water mark, so finding the
+    # start reads no data; the key index is scanned only for a lake that has
+    # no mark yet.
+    start = lake.key_high_water(flow)
+    if start is None:
+        start = current_max(index, "trip_sk")
     numbered = assign_surrogate_keys(fresh, "trip_id", "trip_sk", start)
     cols = [*S.columns(S.FACT_TRIPS), "pickup_month"]
     staged = lake.staging(flow)
     matched.select(*cols).unionByName(numbered.select(*cols)).write.parquet(staged)
     up = spark.read.parquet(staged)
+    top = up.agg(F.max("trip_sk")).first()[0]
+    if top is not None and top > start:
+        lake.record_key_high_water(flow, int(top))
     moved_from = known.join(up.select("trip_id"), on="trip_id", how="left_semi")
     touched = up.select("year", "month").union(moved_from.select("year", "month")).distinct()
     affected = [(r["year"], r["month"]) for r in touched.collect()]

@@ -135,6 +135,17 @@ class Lake:
     def record_done(self, flow: str, batch_id: int) -> None:
         self.fs.touch(f"{self.root}/_progress/{flow}/batch={batch_id}", str(now_micros()))
 
+    # -- surrogate key high-water marks ------------------------------------------
+    def key_high_water(self, name: str) -> int | None:
+        """Largest surrogate key ever handed out for a table, None if never recorded."""
+        names = self.fs.list_names(f"{self.root}/_sequence/{name}")
+        marks = [int(n.split("=", 1)[1]) for n in names if n.startswith("max=")]
+        return max(marks) if marks else None
+
+    def record_key_high_water(self, name: str, value: int) -> None:
+        """Record a key high-water mark; written before the keys are published."""
+        self.fs.touch(f"{self.root}/_sequence/{name}/max={value}")
+
     # -- writes ------------------------------------------------------------------
     def write_batches(self, name: str, df: DataFrame) -> None:
         """Publish rows of one or more batches into a batched table.
