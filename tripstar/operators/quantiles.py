@@ -5,8 +5,9 @@ every distinct value of a group in one task.  Round one is one aggregation
 over a data-independent histogram (binary octave and top mantissa bits of
 each value): it yields every group's count and the bucket holding each wanted
 rank.  Later rounds look only inside that bucket, either counting its
-distinct values when it holds few rows or splitting its own [min, max] into
-equal-width buckets.  Each round shuffles a few thousand small rows per
+distinct values when it holds few rows or few distinct values (a HyperLogLog
+estimate kept per bucket), or splitting its own [min, max] into equal-width
+buckets.  Each round shuffles a few thousand small rows per
 group at most, so memory per task stays bounded whatever the data size or
 skew, and a typical pass needs two rounds.
 
@@ -30,10 +31,12 @@ from pyspark.sql import types as T
 QUARTILES = (0.25, 0.75)
 FENCE_FACTOR = 1.5
 
-# Buckets per round and the row count under which a range is settled by
-# counting its distinct values.
+# Buckets per round; a range is settled by counting its distinct values once
+# it holds few rows or, by a HyperLogLog estimate, few distinct values.
 _BUCKETS = 4096
 _SETTLE_ROWS = 65536
+_SETTLE_DISTINCT = 16384
+_DISTINCT_RSD = 0.05
 # Above this many groups the per-group ranges are joined without broadcast.
 _BROADCAST_GROUPS = 100_000
 
@@ -60,6 +63,7 @@ class _Target:
     hi: float
     below: int = 0  # finite values < lo
     rows: int | None = None  # finite values within [lo, hi], when known
+    distinct: int | None = None  # estimated distinct values within [lo, hi]
     answer: float | None = None
     done: bool = False
 
@@ -129,7 +133,12 @@ def exact_quantiles(
     bucket = F.when(F.col(_KIND) == _FINITE, _log_bucket()).otherwise(F.lit(0.0))
     hist = (
         values.groupBy(*gcols, _KIND, bucket.alias("__key"))
-        .agg(F.count(F.lit(1)).alias("c"), F.min(_V).alias("mn"), F.max(_V).alias("mx"))
+        .agg(
+            F.count(F.lit(1)).alias("c"),
+            F.min(_V).alias("mn"),
+            F.max(_V).alias("mx"),
+            F.approx_count_distinct(_V, _DISTINCT_RSD).alias("d"),
+        )
         .collect()
     )
     per_group: dict[tuple, list] = {}
@@ -159,7 +168,9 @@ def exact_quantiles(
             elif r["mn"] == r["mx"]:
                 answers[tid] = r["mn"]
             else:
-                targets.append(_Target(g, tid, k, r["mn"], r["mx"], below=below, rows=r["c"]))
+                targets.append(
+                    _Target(g, tid, k, r["mn"], r["mx"], below=below, rows=r["c"], distinct=r["d"])
+                )
     finite = values.where(F.col(_KIND) == _FINITE)
     while targets:
         _refine(finite, gcols, targets)
@@ -180,7 +191,9 @@ def _ranges_frame(spark: SparkSession, gcols: list[str], gtypes: dict, targets:
     rows = []
     for i, t in enumerate(targets):
         g = t.group if gcols != [_G0] else (0,)
-        settle = t.rows is not None and t.rows <= _SETTLE_ROWS
+        settle = (t.rows is not None and t.rows <= _SETTLE_ROWS) or (
+            t.distinct is not None and t.distinct <= _SETTLE_DISTINCT
+        )
         rows.append((*g, i, float(t.lo), float(t.hi), settle))
     return spark.createDataFrame(rows, T.StructType(fields))
 
@@ -202,7 +215,12 @@ def _refine(finite: DataFrame, gcols: list[str], targets: list[_Target]) -> None
         finite.join(ranges, on=gcols)
         .where((v >= lo) & (v <= hi))
         .groupBy(_T, key.alias("__key"))
-        .agg(F.count(F.lit(1)).alias("c"), F.min(v).alias("mn"), F.max(v).alias("mx"))
+        .agg(
+            F.count(F.lit(1)).alias("c"),
+            F.min(v).alias("mn"),
+            F.max(v).alias("mx"),
+            F.approx_count_distinct(v, _DISTINCT_RSD).alias("d"),
+        )
         .collect()
     )
     by_target: dict[int, list] = {}
@@ -213,7 +231,7 @@ def _refine(finite: DataFrame, gcols: list[str], targets: list[_Target]) -> None
         below = t.below
         for r in rows:
             if below + r["c"] >= t.rank:
-                t.below, t.lo, t.hi, t.rows = below, r["mn"], r["mx"], r["c"]
+                t.below, t.lo, t.hi, t.rows, t.distinct = below, r["mn"], r["mx"], r["c"], r["d"]
                 if t.lo == t.hi:
                     t.answer, t.done = t.lo, True
                 break
