@@ -58,6 +58,7 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip records typed under their silver names; values that do not fit become NULL."""
     return _typed(spark, tables_dir)
 
 
@@ -66,18 +67,22 @@ def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with their SHA-256 content key over the ten hashed fields."""
     return _keyed(spark, tables_dir)
 
 
 def trips_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed trips that pass all eleven validity rules; the rest are dropped."""
     return keep_valid(_keyed(spark, tables_dir))
 
 
 def trip_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips with kilometres, minutes, speed and extra charge."""
     return add_measures(keep_valid(_keyed(spark, tables_dir)))
 
 
 def trip_rejects_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validity rule, records breaking it and records breaking only it."""
     return diagnostics.rejects_by_rule(_keyed(spark, tables_dir))
 
 
@@ -111,23 +116,28 @@ def measure_quartiles(df: DataFrame, relative_error: float = 0.0) -> DataFrame:
 
 
 def quartiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles and fences of distance, duration and speed over all valid trips."""
     return measure_quartiles(measured(read_tables(spark, tables_dir).trips))
 
 
 def quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles within 1% rank error, and fences, of each fenced measure."""
     return measure_quartiles(measured(read_tables(spark, tables_dir).trips), APPROX_ERROR)
 
 
 def iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured trips whose distance lies within its exact interquartile fences."""
     kept, _ = fence_filter(measured(read_tables(spark, tables_dir).trips), "trip_distance")
     return kept
 
 
 def iqr_filter_chained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance, then duration, then speed fences, each on the previous survivors (exact)."""
     return fenced(measured(read_tables(spark, tables_dir).trips))
 
 
 def iqr_filter_chained_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chained fences with quartiles at 1% rank error, the refresh default."""
     return fenced(measured(read_tables(spark, tables_dir).trips), APPROX_ERROR)
 
 
@@ -175,11 +185,13 @@ def batch_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One measured trip per content key, the smallest year and month winning."""
     m = measured(read_tables(spark, tables_dir).trips)
     return dedup_by_key(m, KEY, order=("year", "month"))
 
 
 def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's dimension surrogate keys and labels for both zone roles, payment and type."""
     t = read_tables(spark, tables_dir)
     one = dedup_by_key(measured(t.trips), KEY, order=("year", "month"))
     lk = silver_lookups(t)
@@ -202,6 +214,7 @@ def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_dimension_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip codes without a dimension member, per role, with their distinct trips."""
     t = read_tables(spark, tables_dir)
     one = dedup_by_key(measured(t.trips), KEY, order=("year", "month"))
     lk = silver_lookups(t)
@@ -221,44 +234,53 @@ def _exact_star(spark: SparkSession, tables_dir: str):
 
 
 def payment_preference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment methods ranked by number of trips in the exact fact."""
     s = _exact_star(spark, tables_dir)
     return reports.payment_preference(s.fact, s.dim_payment)
 
 
 def payment_fare_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment methods ranked by fare revenue in the exact fact."""
     s = _exact_star(spark, tables_dir)
     return reports.payment_fare_revenue(s.fact, s.dim_payment)
 
 
 def borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup boroughs ranked by total revenue in the exact fact."""
     s = _exact_star(spark, tables_dir)
     return reports.borough_revenue(s.fact, s.dim_zone, "pickup")
 
 
 def borough_revenue_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off boroughs ranked by total revenue (the zone dimension's second role)."""
     s = _exact_star(spark, tables_dir)
     return reports.borough_revenue(s.fact, s.dim_zone, "dropoff")
 
 
 def monthly_avg_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average kilometres per stored (year, month) of the exact fact."""
     return reports.monthly_avg_distance(_exact_star(spark, tables_dir).fact)
 
 
 def monthly_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips, passengers, revenues, mean duration and mean speed."""
     return reports.monthly_trip_summary(_exact_star(spark, tables_dir).fact)
 
 
 def monthly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each payment method in each month's trips."""
     s = _exact_star(spark, tables_dir)
     return reports.monthly_payment_mix(s.fact, s.dim_payment)
 
 
 def pickup_zone_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and share of all trips per pickup zone."""
     s = _exact_star(spark, tables_dir)
     return reports.pickup_zone_trip_counts(s.fact, s.dim_zone)
 
 
 def zone_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per (pickup zone, drop-off zone) pair."""
     s = _exact_star(spark, tables_dir)
     return reports.zone_pair_revenue(s.fact, s.dim_zone)
 
@@ -278,10 +300,12 @@ def flagship_fare_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance by pickup weekday and hour."""
     return reports.hourly_demand(_exact_star(spark, tables_dir).fact)
 
 
 def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance from each pickup borough to each drop-off borough."""
     s = _exact_star(spark, tables_dir)
     return reports.borough_flows(s.fact, s.dim_zone)
 
@@ -302,16 +326,19 @@ def quality_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content keys held by several landed records, with their copies, files and months."""
     trips = read_tables(spark, tables_dir).trips
     keyed = add_content_key(cast_trips(trips, keep=("file_name",)))
     return diagnostics.duplicate_trip_keys(keyed)
 
 
 def late_partition_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips whose pickup month differs from their landing folder's month."""
     return diagnostics.late_partition_trips(trips_valid(spark, tables_dir))
 
 
 def landed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: folder month, records, pickup range and records outside the month."""
     return diagnostics.landed_file_summary(read_tables(spark, tables_dir).trips)
 
 
@@ -319,23 +346,28 @@ def landed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled months of the control table, numbered in fetch order."""
     return control_pending(read_tables(spark, tables_dir).control)
 
 
 def mark_months_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The control table with every month that has trip records disabled."""
     t = read_tables(spark, tables_dir)
     return mark_landed(t.control, t.trips.select("year", "month").distinct())
 
 
 def payment_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment lookup with integer codes and trimmed labels."""
     return normalize_payment(read_tables(spark, tables_dir).payments)
 
 
 def trip_type_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip-type lookup with integer codes and trimmed descriptions."""
     return normalize_trip_type(read_tables(spark, tables_dir).types)
 
 
 def zone_normalize_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone lookup with integer codes, trimmed labels and the name split at '/'."""
     return normalize_zone(read_tables(spark, tables_dir).zones)
 
 
@@ -354,6 +386,7 @@ def land_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_lookup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each lookup source file as one quoted CSV and prove it reads back unchanged."""
     t = read_tables(spark, tables_dir)
     return land_lookups_into(Lake(spark, work_dir(spark, "landing")), t)
 
@@ -366,6 +399,7 @@ BRONZE_TABLES = ["bronze.green_trip", "bronze.zone", "bronze.payment", "bronze.t
 
 
 def source_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land pending months and lookups and load them into the four bronze tables; rows per table."""
     lake = _new_lake(spark, "lake")
     flows.source_to_bronze(lake, _sources(read_tables(spark, tables_dir)))
     rows = [(name, lake.read(name).count()) for name in BRONZE_TABLES]
@@ -416,6 +450,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_refresh_lake(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> Lake:
+    """A lake after one full refresh from empty storage."""
     lake = _new_lake(spark, "lake")
     flows.refresh(lake, _sources(read_tables(spark, tables_dir)), relative_error=relative_error)
     return lake
@@ -440,16 +475,19 @@ def _lookup_silver(spark: SparkSession, tables_dir: str, kind: str) -> Lake:
 
 
 def silver_zones_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver zone table after loading both zone files (first file wins per code)."""
     lake = _lookup_silver(spark, tables_dir, "zone")
     return lake.read("silver.zone").drop("batch_id")
 
 
 def silver_payments_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver payment table after loading the payment lookup."""
     lake = _lookup_silver(spark, tables_dir, "payment")
     return lake.read("silver.payment").drop("batch_id")
 
 
 def silver_trip_types_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver trip-type table after loading the trip-type lookup."""
     lake = _lookup_silver(spark, tables_dir, "type")
     return lake.read("silver.type").drop("batch_id")
 
@@ -461,18 +499,22 @@ def _dimension_refresh(spark: SparkSession, tables_dir: str, kind: str) -> DataF
 
 
 def gold_dim_zone_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone dimension built from silver zones, with stable surrogate keys."""
     return _dimension_refresh(spark, tables_dir, "zone")
 
 
 def gold_dim_payment_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment dimension built from silver payments, with stable surrogate keys."""
     return _dimension_refresh(spark, tables_dir, "payment")
 
 
 def gold_dim_trip_type_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip-type dimension built from silver types, with stable surrogate keys."""
     return _dimension_refresh(spark, tables_dir, "type")
 
 
 def gold_fact_trips_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact after a full refresh: one row per silver key with dimension keys."""
     lake = full_refresh_lake(spark, tables_dir)
     return lake.read("gold.fact_trips")
 
@@ -515,6 +557,7 @@ def _digest(df: DataFrame, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
 
 
 def table_digest(df: DataFrame, drop: tuple[str, ...] = ()) -> tuple[int, int]:
+    """Row count and exact row-hash sum of one frame."""
     row = _digest(df, "", drop).first()
     return int(row["n"]), int(row["h"])
 
@@ -534,16 +577,19 @@ def snapshot(
 
 
 def compare_snapshots(lake: Lake, before: dict, after: dict, label: str) -> DataFrame:
+    """(table_name, label) rows telling whether each table's digest stayed the same."""
     rows = [(name, before[name] == after[name]) for name in before]
     return lake.spark.createDataFrame(rows, f"table_name string, {label} boolean")
 
 
 def star_schema_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrity checks of the star schema after a full refresh; every count should be 0."""
     lake = full_refresh_lake(spark, tables_dir)
     return diagnostics_star_checks(lake)
 
 
 def diagnostics_star_checks(lake: Lake) -> DataFrame:
+    """Integrity checks of a lake's fact and dimensions."""
     return star_checks(
         fact=lake.read("gold.fact_trips"),
         dims={k: (lake.read(s.dim), s.code, s.sk) for k, s in flows.LOOKUPS.items()},
