@@ -17,6 +17,7 @@ def label(c: str) -> Column:
 
 
 def normalize_payment(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Payment lookup rows as (payment_type_id int, payment_type trimmed)."""
     return df.select(
         code("payment_type_code").alias("payment_type_id"),
         label("payment_type").alias("payment_type"),
@@ -25,6 +26,7 @@ def normalize_payment(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def normalize_trip_type(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trip-type lookup rows as (trip_type_id int, trip_type trimmed description)."""
     return df.select(
         code("trip_type").alias("trip_type_id"),
         label("description").alias("trip_type"),
@@ -42,6 +44,7 @@ def split_zone_name(name: Column) -> tuple[Column, Column]:
 
 
 def normalize_zone(df: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Zone lookup rows with an integer code, trimmed labels and the name split in two."""
     zone1, zone2 = split_zone_name(label("Zone"))
     return df.select(
         code("LocationID").alias("zone_id"),

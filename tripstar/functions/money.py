@@ -14,6 +14,7 @@ CENTS = "decimal(18,2)"
 
 
 def exact_sum(c: str | Column) -> Column:
+    """Sum of two-decimal amounts, exact to the cent, as double."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(CENTS)).cast("double")
 

@@ -36,10 +36,12 @@ def instant_as_utc_text(c: Column) -> Column:
 
 
 def utc_year(c: Column) -> Column:
+    """Calendar year of an instant's UTC wall clock."""
     return F.year(F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()))
 
 
 def utc_month(c: Column) -> Column:
+    """Calendar month of an instant's UTC wall clock."""
     return F.month(F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch()))
 
 

@@ -85,6 +85,7 @@ def content_key(df: DataFrame) -> Column:
 
 
 def add_content_key(df: DataFrame, name: str = "deterministic_hash_key") -> DataFrame:
+    """Prepend the content key column to a frame of typed trips."""
     rest = [c for c in df.columns if c != name]
     return df.select(content_key(df).alias(name), *rest)
 
@@ -92,6 +93,7 @@ def add_content_key(df: DataFrame, name: str = "deterministic_hash_key") -> Data
 def validity_rules() -> dict[str, Column]:
     """The eleven rules a trip must pass; a NULL operand breaks a rule."""
     def positive(c: str) -> Column:
+        """The column is greater than zero; NULL counts as not."""
         return F.coalesce(F.col(c) > 0, F.lit(False))
 
     return {

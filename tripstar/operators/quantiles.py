@@ -76,6 +76,7 @@ class Quantiles:
     values: dict[tuple, list[float | None]] = field(default_factory=dict)
 
     def get(self, group: tuple = ()) -> tuple[int, list[float | None]]:
+        """Non-NULL count and quantiles of one group."""
         return self.n.get(group, 0), self.values.get(group, [])
 
 
@@ -280,6 +281,7 @@ def quantiles(
 
 
 def fences(q1: float | None, q3: float | None, k: float = FENCE_FACTOR):
+    """Lower and upper interquartile fences, NULL when a quartile is."""
     if q1 is None or q3 is None:
         return None, None
     iqr = q3 - q1
@@ -347,6 +349,7 @@ def fence_filter(
 
 @dataclass
 class PassReport:
+    """What one fence pass saw: rows entering per group and its fences."""
     column: str
     pass_no: int
     rows_in: dict[tuple, int]

@@ -80,6 +80,7 @@ def monthly_avg_distance(fact: DataFrame) -> DataFrame:
 
 
 def monthly_trip_summary(fact: DataFrame) -> DataFrame:
+    """Trips, passengers, exact revenues and mean duration and speed per stored month."""
     return fact.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("passenger_count").cast("long")).alias("passengers"),

@@ -59,6 +59,7 @@ class Sources:
 
 @dataclass(frozen=True)
 class LookupSpec:
+    """Where a lookup lives in each layer, its code, surrogate key and attributes."""
     bronze: str
     silver: str
     dim: str
@@ -139,6 +140,7 @@ def land_sources(lake: Lake, sources: Sources):
 
 
 def load_bronze_trips(lake: Lake) -> list[int]:
+    """Load newly landed trip files once into bronze; returns the batch ids written."""
     source = lake.landing(LANDING_TRIPS)
     if not lake.fs.exists(source):
         return []
@@ -155,6 +157,7 @@ def load_bronze_trips(lake: Lake) -> list[int]:
 
 
 def load_bronze_lookup(lake: Lake, kind: str) -> list[int]:
+    """Load newly landed lookup CSVs once into their bronze table."""
     spec = LOOKUPS[kind]
     source = lake.landing(LANDING_LOOKUPS[kind])
     if not lake.fs.exists(source):
@@ -171,6 +174,7 @@ def load_bronze_lookup(lake: Lake, kind: str) -> list[int]:
 
 
 def source_to_bronze(lake: Lake, sources: Sources) -> None:
+    """Declare the tables, land what is pending and load every new file into bronze."""
     lake.declare()
     land_sources(lake, sources)
     for kind in LOOKUPS:
@@ -182,6 +186,7 @@ def source_to_bronze(lake: Lake, sources: Sources) -> None:
 
 
 def pending_batches(lake: Lake, upstream: str, flow: str, latest_only: bool) -> list[int]:
+    """Upstream batches a flow has not finished (or only the newest one)."""
     present = lake.batches(upstream)
     if latest_only:
         return present[-1:]
@@ -283,6 +288,7 @@ def refresh_silver_lookup(lake: Lake, kind: str) -> list[int]:
 
 
 def changed_range(lake: Lake, flow: str, upstream_flow: str, latest_only: bool = False):
+    """The (after, up to) batch range a downstream flow still has to read, or None."""
     done, upstream_done = lake.last_done(flow), lake.last_done(upstream_flow)
     if latest_only:
         return (upstream_done - 1, upstream_done) if upstream_done else None
@@ -431,6 +437,7 @@ def refresh(
 
 
 def table_counts(lake: Lake) -> DataFrame:
+    """Rows per declared table of a lake."""
     rows = [(name, lake.read(name).count()) for name in TABLES]
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
+    """Metadata operations on any Hadoop-compatible path."""
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._jvm = spark.sparkContext._jvm
@@ -25,17 +27,21 @@ class FileSystem:
         return self._path(p).getFileSystem(self._conf)
 
     def exists(self, p: str) -> bool:
+        """Whether the path exists."""
         return bool(self._fs(p).exists(self._path(p)))
 
     def mkdirs(self, p: str) -> None:
+        """Create the folder and its parents."""
         self._fs(p).mkdirs(self._path(p))
 
     def list_names(self, p: str) -> list[str]:
+        """Names of a folder's entries; empty when it is missing."""
         if not self.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
     def list_files(self, p: str, suffix: str = "") -> list[str]:
+        """Full paths of a folder's files ending in ``suffix``."""
         if not self.exists(p):
             return []
         return [
@@ -45,6 +51,7 @@ class FileSystem:
         ]
 
     def rename(self, src: str, dst: str) -> bool:
+        """Move a file, creating the destination folder first."""
         parent = self._path(dst).getParent()
         fs = self._fs(dst)
         if parent is not None:
@@ -52,12 +59,14 @@ class FileSystem:
         return bool(fs.rename(self._path(src), self._path(dst)))
 
     def touch(self, p: str, text: str = "") -> None:
+        """Create (or replace) a small marker file holding ``text``."""
         out = self._fs(p).create(self._path(p), True)
         if text:
             out.write(bytearray(text.encode("utf-8")))
         out.close()
 
     def qualify(self, p: str) -> str:
+        """The fully qualified form of a path (scheme included)."""
         path = self._path(p)
         return path.getFileSystem(self._conf).makeQualified(path).toString()
 

@@ -27,6 +27,7 @@ from tripstar.plans.fs import FileSystem
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's schema, partition columns and whether it has batch folders."""
     schema: T.StructType
     partitions: tuple[str, ...] = ()
     batched: bool = False  # batch_id folders (append-only layers)
@@ -64,6 +65,7 @@ LANDING_LOOKUPS = {
 
 
 def now_micros() -> int:
+    """The current time in microseconds since the epoch."""
     return int(time.time() * 1_000_000)
 
 
@@ -73,6 +75,8 @@ def instant(micros: int):
 
 
 class Lake:
+    """The tables of one lake root: paths, reads, staged writes and progress."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.fs = FileSystem(spark)
@@ -80,16 +84,20 @@ class Lake:
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
+        """Folder of a table named 'layer.table'."""
         layer, table = name.split(".")
         return f"{self.root}/{layer}/{table}"
 
     def landing(self, sub: str = "") -> str:
+        """A folder of the landing area."""
         return f"{self.root}/{sub}".rstrip("/")
 
     def checkpoint(self, name: str) -> str:
+        """Checkpoint folder of the stream that loads a table."""
         return f"{self.root}/_checkpoints/{name}"
 
     def staging(self, name: str) -> str:
+        """A new staging folder for a write to a table."""
         return self.fs.scratch(f"{self.root}/_staging/{name}", "stage")
 
     # -- declaration and reads -------------------------------------------------
@@ -101,6 +109,7 @@ class Lake:
                 self.fs.touch(marker, spec.schema.json())
 
     def read_schema(self, name: str) -> T.StructType:
+        """The schema a table reads with (batch_id added for batched tables)."""
         spec = SPECS[name]
         fields = list(spec.schema.fields)
         if spec.batched:
@@ -108,6 +117,7 @@ class Lake:
         return T.StructType(fields)
 
     def has_data(self, name: str) -> bool:
+        """Whether the table folder holds any data."""
         return any(not n.startswith(("_", ".")) for n in self.fs.list_names(self.path(name)))
 
     def read(self, name: str) -> DataFrame:
@@ -128,11 +138,13 @@ class Lake:
 
     # -- progress ----------------------------------------------------------------
     def last_done(self, flow: str) -> int:
+        """The last batch a flow recorded as finished, 0 if none."""
         names = self.fs.list_names(f"{self.root}/_progress/{flow}")
         done = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")]
         return max(done) if done else 0
 
     def record_done(self, flow: str, batch_id: int) -> None:
+        """Record a flow's last finished batch; called only after its writes."""
         self.fs.touch(f"{self.root}/_progress/{flow}/batch={batch_id}", str(now_micros()))
 
     # -- surrogate key high-water marks ------------------------------------------
@@ -172,6 +184,7 @@ class Lake:
         self.declare_one(name)
 
     def declare_one(self, name: str) -> None:
+        """Declare one table if it is not declared yet."""
         marker = f"{self.path(name)}/_schema.json"
         if not self.fs.exists(marker):
             self.fs.touch(marker, SPECS[name].schema.json())

@@ -29,6 +29,7 @@ FENCED_MEASURES = ("trip_distance", "trip_duration", "average_speed")
 
 @dataclass
 class Tables:
+    """The five source tables."""
     trips: DataFrame
     zones: DataFrame
     payments: DataFrame
@@ -40,6 +41,7 @@ def read_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """The five source tables of a folder of Parquet files."""
 
     def read(name: str) -> DataFrame:
+        """One source table of the folder."""
         return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
     return Tables(
@@ -62,6 +64,7 @@ def measured(trips: DataFrame) -> DataFrame:
 
 
 def fenced(measured_df: DataFrame, relative_error: float = 0.0) -> DataFrame:
+    """Chained distance, duration and speed fences over one batch."""
     survivors, _ = chained_fence_filter(measured_df, FENCED_MEASURES, relative_error=relative_error)
     return survivors
 
@@ -77,6 +80,7 @@ def first_file_rows(norm: DataFrame, code: str) -> DataFrame:
 
 
 def silver_lookups(t: Tables) -> dict[str, DataFrame]:
+    """The three lookups as the insert-only silver load keeps them."""
     return {
         "zone": first_file_rows(normalize_zone(t.zones), "zone_id").drop("file_name"),
         "payment": first_file_rows(
@@ -111,6 +115,7 @@ def dimension(silver: DataFrame, kind: str, numbered: bool = True) -> DataFrame:
 
 @dataclass
 class Star:
+    """Silver trips, one row per key, the dimensions and the fact."""
     silver: DataFrame
     trips: DataFrame  # one row per content key
     dim_zone: DataFrame

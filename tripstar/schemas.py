@@ -149,4 +149,5 @@ PROGRESS = _schema(("flow", S), ("batch_id", L), ("finished_on", TS))
 
 
 def columns(schema: T.StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

@@ -41,6 +41,7 @@ CSV_OPTIONS = {
 
 
 def month_folder(landing_dir: str, year: str, month: str) -> str:
+    """Landing folder of one month: year=YYYY/month=MM."""
     return f"{landing_dir.rstrip('/')}/year={int(year):04d}/month={int(month):02d}"
 
 
@@ -62,6 +63,7 @@ LAND_REPORT = T.StructType(
 
 @dataclass
 class LandedMonths:
+    """Outcome of landing: the report and the months landed or missing."""
     report: DataFrame  # year, month (text), landed, records; in fetch order
     landed: list[tuple[int, int]]  # months that now have a landing folder
     missing: list[tuple[str, str]]  # pending months without source records

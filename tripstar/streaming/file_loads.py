@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 @dataclass
 class LoadResult:
+    """Batch ids written by one load run."""
     batches: list[int] = field(default_factory=list)
 
 
@@ -55,6 +56,7 @@ def load_new_files(
     result = LoadResult()
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        """Write one micro-batch over its own batch folder."""
         batch_id = epoch_id + 1
         if partition_by:
             batch = batch.hint("rebalance", *partition_by)
