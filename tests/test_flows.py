@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
+from tripstar import schemas as S
 from tripstar.plans import flows
 from tripstar.plans.jobs import (
     checkpointed,
@@ -151,3 +152,34 @@ def test_replay_after_a_stop_equals_a_clean_run(spark, runs):
         cols = [c for c in replayed[name].columns if c not in ("created_on", "modified_on")]
         assert rows(replayed[name].select(cols)) == rows(runs["s1"][name].select(cols)), name
         assert replayed[name].count() == runs["s1"][name].count(), name
+
+
+def bronze_batches(spark, lake: Lake, trips, months):
+    """Write trips of the given (year, month)s as bronze batches 1, 2, ... in that order."""
+    ids = spark.createDataFrame(
+        [(y, m, i) for i, (y, m) in enumerate(months, start=1)], "year int, month int, batch_id long"
+    )
+    rows = trips.join(ids, ["year", "month"]).select(
+        *S.TRIP_SOURCE_COLUMNS, "year", "month", "file_name",
+        F.current_timestamp().alias("created_on"), "batch_id",
+    )
+    lake.declare()
+    lake.write_batches("bronze.green_trip", rows)
+
+
+def test_catch_up_equals_one_batch_per_run(spark):
+    t = read_tables(spark, tables_dir("sf0.001"))
+    months = [(2024, 1), (2024, 2), (2024, 3)]
+    together, apart = new_lake(spark), new_lake(spark)
+    bronze_batches(spark, together, t.trips, months)
+    flows.refresh_silver_trips(together, relative_error=0.0)
+    for i in range(1, len(months) + 1):
+        bronze_batches(spark, apart, t.trips, months[:i])
+        flows.refresh_silver_trips(apart, relative_error=0.0)
+    cols = [c for c in together.read("silver.green_trip").columns
+            if c not in ("created_on", "modified_on")]
+    a = together.read("silver.green_trip").select(cols)
+    b = apart.read("silver.green_trip").select(cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert set(together.batches("silver.trip_keys")) == {1, 2, 3}
