@@ -399,3 +399,15 @@ def test_exact_fences_do_not_depend_on_partitioning(spark):
     a, _ = chained_fence_filter(df.repartition(1), ["x", "y"])
     b, _ = chained_fence_filter(df.repartition(13), ["x", "y"])
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_dedup_of_a_hot_key_is_partition_free(spark):
+    rng = random.Random(5)
+    hot = [("hot", 2023 + rng.randint(0, 1), rng.randint(1, 12), rng.random()) for _ in range(1000)]
+    cold = [(f"k{i}", 2024, 1 + i % 12, rng.random()) for i in range(2000)]
+    df = spark.createDataFrame(hot + cold, "key string, year int, month int, v double")
+    a = rows(dedup_by_key(df.repartition(1), "key", order=("year", "month")))
+    b = rows(dedup_by_key(df.repartition(16), "key", order=("year", "month")))
+    assert a == b and len(a) == 2001
+    winner = [r for r in a if r[0] == "hot"][0]
+    assert winner[1:3] == min((y, m) for _, y, m, _ in hot)
