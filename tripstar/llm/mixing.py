@@ -84,6 +84,12 @@ def mix(
     return placed.drop(key, turn, "_source", "_block", "_start")
 
 
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source") -> DataFrame:
+    """The rows of ``docs`` sorted by the place that ``mix`` gives them, with their own columns."""
+    place = free_name("position", docs)
+    return mix(docs, weights, source=source).orderBy(place).drop(place)
+
+
 def document_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a training order that mixes all sources."""
     return mix(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
