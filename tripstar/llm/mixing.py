@@ -20,7 +20,7 @@ from tripstar.llm.common import free_name, number_within, read_table
 #: Blocks that the whole input is cut into, whatever its size.
 BLOCKS = 50_000
 #: Rows that are numbered together in one sort.
-_NUMBERED = 50_000
+_NUMBERED = 5_000
 
 
 def interleave(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int]]:
