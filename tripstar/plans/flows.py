@@ -111,26 +111,27 @@ def control_table(lake: Lake, control: DataFrame | None = None) -> DataFrame:
     """The stored control table, seeded or replaced by ``control`` when given."""
     path = f"{lake.root}/control"
     if control is not None:
-        staged = lake.staging("control")
-        control.select("year", "month", "enabled").write.parquet(staged)
-        lake.spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-        lake.fs.delete_own(staged)
-    if not lake.fs.exists(path):
+        lake.write_version(path, control.select("year", "month", "enabled"))
+    current = lake.current(path)
+    if current is None:
         return lake.spark.createDataFrame([], S.CONTROL)
-    return lake.spark.read.schema(S.CONTROL).parquet(path)
+    return lake.spark.read.schema(S.CONTROL).parquet(current)
+
+
+def land_months(lake: Lake, trips: DataFrame, control: DataFrame | None):
+    """Land pending trip months and disable the landed ones in the control table."""
+    control = control_table(lake, control)
+    landed = land_trip_months(lake.spark, control, trips, lake.landing(LANDING_TRIPS))
+    if landed.landed:
+        months = lake.spark.createDataFrame(landed.landed, "year int, month int")
+        control_table(lake, mark_landed(control, months))
+    return landed
 
 
 def land_sources(lake: Lake, sources: Sources):
     """Land pending trip months, disable them, and land the lookup files."""
     spark = lake.spark
-    control = control_table(lake, sources.control)
-    landed = land_trip_months(spark, control, sources.trips, lake.landing(LANDING_TRIPS))
-    if landed.landed:
-        months = spark.createDataFrame(landed.landed, "year int, month int")
-        staged = lake.staging("control")
-        mark_landed(control, months).write.parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{lake.root}/control")
-        lake.fs.delete_own(staged)
+    landed = land_months(lake, sources.trips, sources.control)
     lookups = land_lookup_files(
         spark,
         {"zone": sources.zones, "payment": sources.payments, "type": sources.types},
@@ -273,12 +274,6 @@ def refresh_silver_lookup(lake: Lake, kind: str) -> list[int]:
     )
     earlier = lake.read(spec.silver).where(F.col("batch_id") < min(todo))
     stamped = new_rows(earlier, fresh, spec.code).withColumn("modified_on", instant(now_micros()))
-    stamped = stamped.withColumn(
-        "modified_on",
-        F.when(
-            F.col("modified_on").isNull(), F.raise_error(F.lit(f"{spec.silver}: NULL modified_on"))
-        ).otherwise(F.col("modified_on")),
-    )
     lake.write_batches(spec.silver, stamped)
     lake.record_done(spec.silver, max(todo))
     return todo
@@ -349,12 +344,14 @@ def upsert_fact(lake: Lake, source: DataFrame) -> None:
     another (year, month) partition; new trips are numbered above the current
     maximum.  Existing keys are looked up in the fact key index for the
     source's pickup months only.  The key high-water mark is recorded before
-    the index and the index before the fact, so a replay reuses keys already
-    handed out and never hands out one twice.  Only fact partitions that gain,
-    lose or change rows are rewritten, and one left empty is emptied.
+    the index and the fact, which change together, so a replay reuses keys already
+    handed out, never hands out one twice and leaves no copy of a moved trip.  Only
+    fact partitions that gain, lose or change rows are rewritten, and one left
+    empty is emptied.
     """
     flow = "gold.fact_trips"
     spark = lake.spark
+    lake.recover()
     # Stage the source once: key assignment and the rewrites read it several
     # times, and the staged copy cuts the lineage.
     staged_rows = lake.staging(flow)
@@ -384,12 +381,13 @@ def upsert_fact(lake: Lake, source: DataFrame) -> None:
     moved_from = known.join(up.select("trip_id"), on="trip_id", how="left_semi")
     touched = up.select("year", "month").union(moved_from.select("year", "month")).distinct()
     affected = [(r["year"], r["month"]) for r in touched.collect()]
+    changes = []
     if months:
         keys = (
             known.join(up.select("trip_id"), on="trip_id", how="left_anti")
             .unionByName(up.select(*S.columns(S.FACT_KEYS)))
         )
-        lake.replace_partitions("gold.fact_keys", keys, [(m,) for m in months])
+        changes.append(("gold.fact_keys", keys, [(m,) for m in months]))
     if affected:
         target = lake.read(flow)
         in_affected = reduce(
@@ -400,7 +398,8 @@ def upsert_fact(lake: Lake, source: DataFrame) -> None:
             .join(up.select("trip_id"), on="trip_id", how="left_anti")
             .unionByName(up.select(*target.columns))
         )
-        lake.replace_partitions(flow, content, affected)
+        changes.append((flow, content, affected))
+    lake.replace_partitions(changes)
     lake.fs.delete_own(staged)
     lake.fs.delete_own(staged_rows)
 

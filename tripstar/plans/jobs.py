@@ -374,15 +374,21 @@ def zone_normalize_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- landing and the lake ------------------------------------------------------------------
 
 
-def _sources(t) -> flows.Sources:
-    return flows.Sources(t.trips, t.zones, t.payments, t.types, t.control)
+def _sources(t, every_month: bool = False) -> flows.Sources:
+    control = all_months(t.trips) if every_month else t.control
+    return flows.Sources(t.trips, t.zones, t.payments, t.types, control)
+
+
+def all_months(trips: DataFrame) -> DataFrame:
+    """A control table that enables every month the trips have."""
+    months = trips.select(F.col("year").cast("string"), F.col("month").cast("string")).distinct()
+    return months.withColumn("enabled", F.lit(True))
 
 
 def land_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land pending months into a new landing folder; report landed and missing months."""
+    """Land pending months, disable those that landed in the control table, and report all."""
     t = read_tables(spark, tables_dir)
-    root = work_dir(spark, "landing")
-    return landing.land_trip_months(spark, t.control, t.trips, f"{root}/landing/trips").report
+    return flows.land_months(_new_lake(spark, "landing"), t.trips, t.control).report
 
 
 def land_lookup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,16 +456,16 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_refresh_lake(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> Lake:
-    """A lake after one full refresh from empty storage."""
+    """A lake after one full refresh of every month from empty storage."""
     lake = _new_lake(spark, "lake")
-    flows.refresh(lake, _sources(read_tables(spark, tables_dir)), relative_error=relative_error)
+    flows.refresh(lake, _sources(read_tables(spark, tables_dir), every_month=True), relative_error=relative_error)
     return lake
 
 
 def silver_trips_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trips as one bronze batch into an empty silver table."""
     lake = _new_lake(spark, "lake")
-    flows.source_to_bronze(lake, _sources(read_tables(spark, tables_dir)))
+    flows.source_to_bronze(lake, _sources(read_tables(spark, tables_dir), every_month=True))
     flows.refresh_silver_trips(lake)
     return lake.read("silver.green_trip").drop("batch_id")
 

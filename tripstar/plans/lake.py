@@ -3,10 +3,11 @@
 Tables live under one root, ``<root>/<layer>/<table>``.  Bronze and silver
 are append-only and carry ``batch_id`` as their first partition level, so a
 batch is one folder that a replay overwrites whole and a change read prunes
-to.  Gold tables are rewritten from a staged copy: the new content is written
-to ``<root>/_staging`` first and then published with Spark's overwrite
-(dimensions whole, the fact per affected year/month partition), so the plan
-that reads a table never writes the same files.
+to.  A dimension is written whole to a new ``version=N`` folder, which becomes
+current when a marker names it, so a failed write leaves the old version in
+place.  The fact and its key index are replaced per affected partition: the new
+content of both is staged under ``<root>/_staging`` and named in a journal before
+either is touched, and ``recover`` finishes what a stopped job left half done.
 
 Each flow records the last batch it finished as a marker file under
 ``<root>/_progress/<flow>/``, written only after the flow's table write.
@@ -14,6 +15,7 @@ Each flow records the last batch it finished as a marker file under
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -123,9 +125,11 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         """Current rows of a table; a missing or empty table reads as empty."""
         schema = self.read_schema(name)
-        if not self.has_data(name):
+        spec = SPECS[name]
+        folder = self.path(name) if spec.batched or spec.partitions else self.current(self.path(name))
+        if folder is None or not self.has_data(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        df = self.spark.read.schema(schema).parquet(folder)
         return df.select(*[f.name for f in schema.fields])
 
     def batches(self, name: str) -> list[int]:
@@ -168,19 +172,34 @@ class Lake:
         spec = SPECS[name]
         cols = [f.name for f in self.read_schema(name).fields]
         staged = self.staging(name)
-        df.select(*cols).write.parquet(staged)
+        self.checked(name, df.select(*cols)).write.parquet(staged)
         self._publish_partitions(name, staged, ("batch_id", *spec.partitions))
         self.fs.delete_own(staged)
 
+    def checked(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with an error for every NULL in a column that the table declares NOT NULL."""
+        for field in SPECS[name].schema.fields:
+            if not field.nullable:
+                stop = F.raise_error(F.lit(f"{name}: NULL {field.name}")).cast(field.dataType)
+                df = df.withColumn(field.name, F.coalesce(F.col(field.name), stop))
+        return df
+
+    def current(self, folder: str) -> str | None:
+        """The current version below a folder of versions, None if there is none."""
+        marks = [int(n.split("=", 1)[1]) for n in self.fs.list_names(f"{folder}/_current")]
+        return f"{folder}/version={max(marks)}" if marks else None
+
+    def write_version(self, folder: str, df: DataFrame) -> None:
+        """Write ``df`` as a new version below a folder and then make it the current one."""
+        names = self.fs.list_names(folder)
+        number = 1 + max([int(n.split("=", 1)[1]) for n in names if n.startswith("version=")], default=0)
+        df.write.parquet(f"{folder}/version={number}")
+        self.fs.touch(f"{folder}/_current/version={number}")
+
     def write_whole(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with ``df`` (staged first)."""
+        """Replace a whole table with ``df``; earlier versions stay until storage rules remove them."""
         cols = [f.name for f in SPECS[name].schema.fields]
-        staged = self.staging(name)
-        df.select(*cols).write.parquet(staged)
-        self.spark.read.parquet(staged).select(*cols).write.mode("overwrite").parquet(
-            self.path(name)
-        )
-        self.fs.delete_own(staged)
+        self.write_version(self.path(name), self.checked(name, df.select(*cols)))
         self.declare_one(name)
 
     def declare_one(self, name: str) -> None:
@@ -189,30 +208,54 @@ class Lake:
         if not self.fs.exists(marker):
             self.fs.touch(marker, SPECS[name].schema.json())
 
-    def replace_partitions(self, name: str, df: DataFrame, affected: list[tuple]) -> None:
-        """Make ``df`` the complete content of the ``affected`` partitions.
+    def replace_partitions(self, changes: list[tuple[str, DataFrame, list[tuple]]]) -> None:
+        """Make each frame the complete content of its table's affected partitions.
 
-        ``affected`` lists partition values in the table's partition column
-        order.  Partitions present in ``df`` are replaced by dynamic
-        overwrite; an affected partition left without rows is overwritten
-        with an empty file, so no stale copy of a moved row survives there.
+        ``changes`` holds (table, content, affected partition values in the table's
+        partition column order).  All contents are staged and entered in the journal
+        before the first table changes, so either none or, after ``recover``, all of
+        them take effect.
         """
-        spec = SPECS[name]
-        cols = [f.name for f in spec.schema.fields]
-        parts = list(spec.partitions)
-        staged = self.staging(name)
-        df.select(*cols).write.parquet(staged)
-        present = {
-            tuple(r) for r in self.spark.read.parquet(staged).select(*parts).distinct().collect()
-        }
-        self._publish_partitions(name, staged, spec.partitions)
-        data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
-        empty = self.spark.createDataFrame([], T.StructType(data_fields))
-        for values in affected:
-            if tuple(values) not in present:
-                folder = "/".join(f"{c}={v}" for c, v in zip(parts, values))
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
-        self.fs.delete_own(staged)
+        steps = []
+        for name, df, affected in changes:
+            staged = self.staging(name)
+            self.checked(name, df.select(*S.columns(SPECS[name].schema))).write.parquet(staged)
+            steps.append([name, staged, [list(values) for values in affected]])
+        self.fs.touch(self._journal, json.dumps(steps))
+        self._publish(steps)
+        for _, staged, _ in steps:
+            self.fs.delete_own(staged)
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.root}/_journal/replace.json"
+
+    def recover(self) -> None:
+        """Finish the replacement of partitions that a stopped job had begun, if any."""
+        if self.fs.exists(self._journal):
+            text = "".join(r[0] for r in self.spark.read.text(self._journal, wholetext=True).collect())
+            self._publish(json.loads(text or "[]"))
+
+    def _publish(self, steps: list[list]) -> None:
+        """Move staged contents into their tables; repeating it changes nothing.
+
+        An affected partition without rows is overwritten with an empty file, so no
+        stale copy of a moved row survives there.
+        """
+        for name, staged, affected in steps:
+            spec = SPECS[name]
+            parts = list(spec.partitions)
+            content = self.spark.read.parquet(staged).select(*parts).distinct()
+            present = {tuple(r) for r in content.collect()}
+            self._publish_partitions(name, staged, spec.partitions)
+            data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
+            empty = self.spark.createDataFrame([], T.StructType(data_fields))
+            for values in affected:
+                if tuple(values) not in present:
+                    folder = "/".join(f"{c}={v}" for c, v in zip(parts, values))
+                    empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+        if steps:
+            self.fs.touch(self._journal, "[]")
 
     def _publish_partitions(self, name: str, staged: str, partitions) -> None:
         (

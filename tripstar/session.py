@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,13 +60,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared checkpoint folder, computing ``df`` once.
+    """Write ``df`` once to the shared work folder and read it back.
 
-    Cuts the lineage and survives executor loss; the data is cached while the
-    checkpoint files are written so the plan is not evaluated twice.
+    Cuts the lineage and survives executor loss, and later passes read only the
+    columns they need from the Parquet files.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = work_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,13 +27,14 @@ from tripstar.schemas import TRIP_SOURCE_COLUMNS
 from tripstar.sources.control import pending_months
 
 # CSV dialect of landed lookups: header, comma, every field quoted, backslash
-# escapes; white space is kept as it is on both write and read.
+# escapes; white space and line breaks are kept as they are on write and read.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": "\\",
     "quoteAll": "true",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",

@@ -42,10 +42,12 @@ def load_new_files(
     Rows get ``file_name`` (the file's full path) and ``created_on`` (one load
     time per run) and land in ``table_dir/batch_id=<micro-batch + 1>``.
     Columns of the files outside ``schema`` are ignored; partition folders
-    named in ``schema`` (year=..., month=...) are read from the path.
+    named in ``schema`` (year=..., month=...) are read from the path.  A file counts
+    as new by its path alone, however old its time stamp is.
     """
     run_micros = int(time.time() * 1_000_000)
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
+    reader = reader.option("maxFileAge", "36500d")  # Spark skips files a week older than the newest otherwise
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = reader.load(source_dir).select(
