@@ -401,6 +401,27 @@ def _new_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(spark, work_dir(spark, label))
 
 
+def schema_declare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the lake's tables, load the payment lookup, declare again, and list every column.
+
+    Shows that a declaration keeps the rows of tables that exist.  One row per
+    table and column: type, whether NULL is allowed, place among the partition
+    columns (NULL if none) and the table's row count.
+    """
+    lake = _new_lake(spark, "lake")
+    lake.declare()
+    land_lookups_into(lake, read_tables(spark, tables_dir))
+    flows.load_bronze_lookup(lake, "payment")
+    lake.declare()
+    rows = []
+    for name, spec in TABLES.items():
+        count = lake.read(name).count()
+        place = {c: i for i, c in enumerate(spec.partitions, 1)}
+        rows += [(name, f.name, f.dataType.simpleString(), f.nullable, place.get(f.name), count) for f in spec.schema]
+    columns = "table_name string, column_name string, data_type string, nullable boolean"
+    return spark.createDataFrame(rows, f"{columns}, partition_position int, table_rows bigint")
+
+
 BRONZE_TABLES = ["bronze.green_trip", "bronze.zone", "bronze.payment", "bronze.type"]
 
 
