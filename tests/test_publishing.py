@@ -12,7 +12,7 @@ from tripstar import schemas as S
 from tripstar.plans import flows
 from tripstar.plans.lake import Lake
 from tripstar.session import work_dir
-from tripstar.sources.landing import land_lookup_files
+from tripstar.sources.landing import land_lookup_files, land_trip_months
 from tripstar.streaming.file_loads import load_new_files
 
 
@@ -23,10 +23,6 @@ def lake(spark):
     return lake
 
 
-def local(path: str) -> str:
-    return path.removeprefix("file:")
-
-
 def test_a_file_with_an_old_time_stamp_is_loaded_once(spark, tmp_path):
     source, table = tmp_path / "in", str(tmp_path / "table")
 
@@ -116,3 +112,17 @@ def test_a_replayed_upsert_leaves_no_copy_of_a_moved_trip(spark, lake, monkeypat
     assert found == [("a", 12), ("b", 11), ("c", 12), ("d", 12)]
     after = {r["trip_id"]: r["trip_sk"] for r in lake.read("gold.fact_trips").collect()}
     assert keys.items() <= after.items() and len(set(after.values())) == 4
+
+
+def test_a_month_lands_again_only_when_its_records_changed(spark, tmp_path):
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.TRIP_SOURCE.fields)
+    blank = [None] * (len(S.TRIP_SOURCE.fields) - 1)
+    trips = spark.createDataFrame([(v, *blank, 2024, 12) for v in (1, 2, 2)], f"{fields}, year int, month int")
+    control = spark.createDataFrame([("2024", "12", True)], S.CONTROL)
+    folder, seen = str(tmp_path / "trips"), []
+    for source in (trips.where("VendorID = 2"), trips, trips):
+        report = land_trip_months(spark, control, source, folder).report.first()
+        files = {p.name for p in (tmp_path / "trips").rglob("part-*")}
+        seen.append((report["records"], spark.read.parquet(folder).count(), files))
+    assert [s[:2] for s in seen] == [(2, 2), (3, 3), (3, 3)]
+    assert not seen[0][2] & seen[1][2] and seen[1][2] == seen[2][2]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.plans.fs import FileSystem
-from tripstar.schemas import TRIP_SOURCE_COLUMNS
+from tripstar.schemas import LANDING_PARTITIONS, TRIP_SOURCE, TRIP_SOURCE_COLUMNS
 from tripstar.sources.control import pending_months
 
 # CSV dialect of landed lookups: header, comma, every field quoted, backslash
@@ -70,6 +70,13 @@ class LandedMonths:
     missing: list[tuple[str, str]]  # pending months without source records
 
 
+def _digests(rows: DataFrame, months: list[tuple[int, int]]) -> dict[tuple[int, int], tuple]:
+    """Row count and sum of row hashes of each month, whatever the order of its rows."""
+    hashed = F.sum(F.xxhash64(*TRIP_SOURCE_COLUMNS).cast("decimal(38,0)"))
+    found = rows.where(_months_filter(months)).groupBy("year", "month").agg(F.count(F.lit(1)), hashed)
+    return {(int(r[0]), int(r[1])): (r[2], r[3]) for r in found.collect()}
+
+
 def land_trip_months(
     spark: SparkSession, control: DataFrame, source: DataFrame, landing_dir: str
 ) -> LandedMonths:
@@ -78,7 +85,8 @@ def land_trip_months(
     ``source`` holds the source records with integer ``year`` and ``month``
     naming the month file they belong to.  Only the 20 source columns are
     written, values and repeats unchanged.  Months without records are
-    reported (landed false) and left for a later run.
+    reported (landed false) and left for a later run.  A month that has landed
+    before lands again, in new files, if its source records have changed.
     """
     fs = FileSystem(spark)
     # One row per calendar month: metadata, bounded by the control table.
@@ -88,11 +96,12 @@ def land_trip_months(
     if months:
         rows = source.where(_months_filter(months)).groupBy("year", "month").count().collect()
         counts = {(r["year"], r["month"]): r["count"] for r in rows}
-    todo = [
-        ym
-        for ym in months
-        if counts.get(ym, 0) > 0 and not fs.exists(month_folder(landing_dir, *map(str, ym)))
-    ]
+    todo = [ym for ym in months if counts.get(ym, 0) > 0]
+    again = [ym for ym in todo if fs.exists(month_folder(landing_dir, *map(str, ym)))]
+    if again:
+        landed = spark.read.schema(T.StructType(TRIP_SOURCE.fields + LANDING_PARTITIONS.fields)).parquet(landing_dir)
+        old, new = _digests(landed, again), _digests(source, again)
+        todo = [ym for ym in todo if ym not in again or old.get(ym) != new[ym]]
     if todo:
         # Rebalancing on the folder columns lets adaptive execution give a
         # small month one file and split a month holding most of the data
