@@ -61,12 +61,12 @@ def scan(
     word pairs must stand in order.  Case and everything between words is ignored.
     Returns one row for each input row: ``doc_id``, ``n_words``, ``spans`` (label,
     base, start, words, score; in order of start, empty if there are none).  Null
-    texts count as empty.  ``docs`` is read twice and must give its rows in the same
-    order, as files do.
+    texts count as empty.
     """
     text = F.lower(F.coalesce("text", F.lit("")))
+    # ``docs`` is read twice, and its rows may come in another order then; rows of equal id and text share their spans
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text).cast("string")).alias("row"),
         F.col("doc_id").cast("long"),
         F.split(F.regexp_replace(text, f"^{SEPARATORS}|{SEPARATORS}$", ""), SEPARATORS).alias("words"),
     )
