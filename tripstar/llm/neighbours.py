@@ -136,15 +136,16 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, share: float = 0.5) ->
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for q, vector in zip(batch["vec_id"], batch["vector"]):
+            for q, vector, turn in zip(batch["vec_id"], batch["vector"], batch["turn"]):
                 a, b = halves([vector])
                 cells = cells_to_visit(((left - a) ** 2).sum(1), ((right - b) ** 2).sum(1), sizes, wanted)
                 for row, mask in cells.items():
                     mask -= mask >> 63 << 64
-                    rows += [(q, vector, mask, row, part, q // 50 % query_parts) for part in range(parts[row])]
+                    rows += [(q, vector, mask, row, part, turn) for part in range(parts[row])]
             yield pd.DataFrame(rows, columns=["query_id", "vector", "visited", "row", "part", "turn"])
 
-    visits = asked.select("vec_id", "vector").mapInPandas(
+    turn = F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int").alias("turn")
+    visits = asked.select("vec_id", "vector", turn).mapInPandas(
         visit, "query_id long, vector array<double>, visited long, row int, part int, turn int"
     )
     part = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*map(F.lit, parts)), F.col("row") + 1)).cast("int")
