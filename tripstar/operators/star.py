@@ -80,3 +80,15 @@ def fact_rows(resolved: DataFrame) -> DataFrame:
         "payment_type_sk",
         *FACT_MEASURES,
     )
+
+
+def labelled_facts(fact: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame, dim_type: DataFrame) -> DataFrame:
+    """Facts with the labels of the members that their keys point to, NULL for a NULL key."""
+    pickup = dim_zone.select(F.col("zone_sk").alias("pickup_zone_sk"), F.col("borough").alias("pickup_borough"))
+    dropoff = dim_zone.select(F.col("zone_sk").alias("dropoff_zone_sk"), F.col("borough").alias("dropoff_borough"))
+    return (
+        fact.join(pickup, on="pickup_zone_sk", how="left")
+        .join(dropoff, on="dropoff_zone_sk", how="left")
+        .join(dim_payment.select("payment_type_sk", "payment_type"), on="payment_type_sk", how="left")
+        .join(dim_type.select("trip_type_sk", "trip_type"), on="trip_type_sk", how="left")
+    )

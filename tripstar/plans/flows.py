@@ -29,8 +29,9 @@ from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, instant, now_micros
-from tripstar.session import work_dir
-from tripstar.sources.control import mark_landed
+from tripstar.session import reliable_checkpoint, work_dir
+from tripstar.sources.control import mark_landed, pending_months
+from tripstar.sources.folder import read_lookup, read_months
 from tripstar.sources.landing import CSV_OPTIONS, land_lookup_files, land_trip_months
 from tripstar.streaming.file_loads import load_new_files
 
@@ -45,17 +46,22 @@ class Sources:
     """Source data for a refresh.
 
     ``trips`` are the monthly source records (integer ``year``/``month`` name
-    the month file); lookups carry the ``file_name`` of their source file.
+    the month file); lookups carry the ``file_name`` of their source file and are
+    None where the source did not deliver it.
     ``control`` seeds the stored control table on the first run, or replaces
     it when given again (as an operator editing the table would).
     """
 
     trips: DataFrame
-    zones: DataFrame
-    payments: DataFrame
-    types: DataFrame
+    zones: DataFrame | None
+    payments: DataFrame | None
+    types: DataFrame | None
     control: DataFrame | None = None
 
+    def lookups(self) -> dict[str, DataFrame | None]:
+        """The lookups by kind."""
+        return {"zone": self.zones, "payment": self.payments, "type": self.types}
+
 
 @dataclass(frozen=True)
 class LookupSpec:
@@ -128,16 +134,31 @@ def land_months(lake: Lake, trips: DataFrame, control: DataFrame | None):
     return landed
 
 
-def land_sources(lake: Lake, sources: Sources):
-    """Land pending trip months, disable them, and land the lookup files."""
-    spark = lake.spark
-    landed = land_months(lake, sources.trips, sources.control)
-    lookups = land_lookup_files(
-        spark,
-        {"zone": sources.zones, "payment": sources.payments, "type": sources.types},
-        lake.root,
-    )
-    return landed, lookups
+def folder_sources(lake: Lake, folder: str, control: DataFrame | None = None) -> Sources:
+    """The sources of a refresh from a folder of monthly trip files and lookup CSVs.
+
+    Only files of months that ``control``, or else the stored control table, enables
+    are read.  Lookup files start with ``trip_zone``, ``trip_payment`` or ``trip_type``.
+    """
+    wanted = pending_months(control_table(lake) if control is None else control).collect()
+    trips = read_months(lake.spark, folder, [(int(r["year"]), int(r["month"])) for r in wanted])
+    lookups = [
+        read_lookup(lake.spark, folder, LANDING_LOOKUPS[kind].rsplit("/", 1)[1], spec.source_schema, LANDING_LOOKUPS[kind])
+        for kind, spec in LOOKUPS.items()
+    ]
+    return Sources(trips, *lookups, control)
+
+
+def land_sources(lake: Lake, sources: Sources) -> list[str]:
+    """Land pending trip months, disable them, and land the lookup files.
+
+    Returns the kinds of lookup that have neither landed before nor been delivered now.
+    """
+    land_months(lake, sources.trips, sources.control)
+    delivered = {kind: rows for kind, rows in sources.lookups().items() if rows is not None}
+    land_lookup_files(lake.spark, delivered, lake.root)
+    landed = {kind for kind in LOOKUPS if lake.fs.list_files(lake.landing(LANDING_LOOKUPS[kind]), ".csv")}
+    return [kind for kind in LOOKUPS if kind not in delivered and kind not in landed]
 
 
 def load_bronze_trips(lake: Lake) -> list[int]:
@@ -174,13 +195,19 @@ def load_bronze_lookup(lake: Lake, kind: str) -> list[int]:
     ).batches
 
 
-def source_to_bronze(lake: Lake, sources: Sources) -> None:
-    """Declare the tables, land what is pending and load every new file into bronze."""
+def source_to_bronze(lake: Lake, sources: Sources) -> list[str]:
+    """Declare the tables, land what is pending and load every new file into bronze.
+
+    Nothing is loaded while a lookup is missing; months that landed meanwhile are
+    loaded once it has arrived.  Returns the missing lookups.
+    """
     lake.declare()
-    land_sources(lake, sources)
-    for kind in LOOKUPS:
-        load_bronze_lookup(lake, kind)
-    load_bronze_trips(lake)
+    missing = land_sources(lake, sources)
+    if not missing:
+        for kind in LOOKUPS:
+            load_bronze_lookup(lake, kind)
+        load_bronze_trips(lake)
+    return missing
 
 
 # -- silver ------------------------------------------------------------------------
@@ -416,6 +443,61 @@ def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
     return True
 
 
+#: Roles of the dimensions in the fact: its key, the code in silver, the lookup and the member's label.
+FACT_ROLES = {
+    "pickup_zone": ("pickup_zone_sk", "pickup_zone_id", "zone", "borough"),
+    "dropoff_zone": ("dropoff_zone_sk", "dropoff_zone_id", "zone", "borough"),
+    "payment": ("payment_type_sk", "payment_id", "payment", "payment_type"),
+    "trip_type": ("trip_type_sk", "trip_type_id", "type", "trip_type"),
+}
+
+
+def repair_fact_keys(lake: Lake) -> DataFrame:
+    """Fill NULL dimension keys of stored facts whose members have arrived since.
+
+    A key is found by the code of the fact's silver trip; without a member it stays
+    NULL.  Only partitions with repaired facts are rewritten, and nothing but NULL
+    keys changes.  Returns one row per repaired key: ``trip_id``, ``role``, ``code``,
+    ``member_sk`` and ``label``.
+    """
+    flow = "gold.fact_trips"
+    lake.recover()
+    fact = lake.read(flow)
+    keys = [key for key, *_ in FACT_ROLES.values()]
+    lacking = fact.where(reduce(or_, [F.col(k).isNull() for k in keys])).select("trip_id", "year", "month", *keys)
+    trips = lake.read("silver.green_trip").select(*FACT_SOURCE_COLUMNS, "batch_id")
+    trips = trips.join(lacking.select(F.col("trip_id").alias(KEY)), on=KEY, how="left_semi")
+    one = dedup_by_key(trips, KEY, order=("year", "month"), newest_first="batch_id")
+    codes = one.select(F.col(KEY).alias("trip_id"), *[code for _, code, *_ in FACT_ROLES.values()])
+    open_keys = F.array(
+        *[
+            F.struct(F.lit(role).alias("role"), F.col(code).alias("code"), F.col(key).isNull().alias("open"))
+            for role, (key, code, *_) in FACT_ROLES.items()
+        ]
+    )
+    members = [
+        lake.read(LOOKUPS[kind].dim).select(
+            F.lit(role).alias("role"),
+            F.col(LOOKUPS[kind].code).alias("code"),
+            F.col(LOOKUPS[kind].sk).alias("member_sk"),
+            F.col(label).alias("label"),
+        )
+        for role, (_, _, kind, label) in FACT_ROLES.items()
+    ]
+    found = lacking.join(codes, on="trip_id").select("trip_id", "year", "month", F.inline(open_keys)).where("open")
+    repaired = reliable_checkpoint(found.drop("open").join(reduce(DataFrame.union, members), on=["role", "code"]))
+    affected = [(r["year"], r["month"]) for r in repaired.select("year", "month").distinct().collect()]
+    if affected:
+        new = repaired.groupBy("trip_id").agg(
+            *[F.max(F.when(F.col("role") == role, F.col("member_sk"))).alias(f"new_{key}") for role, (key, *_) in FACT_ROLES.items()]
+        )
+        in_affected = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in affected])
+        content = fact.where(in_affected).join(new, on="trip_id", how="left")
+        content = content.withColumns({key: F.coalesce(key, f"new_{key}") for key in keys})
+        lake.replace_partitions([(flow, content, affected)])
+    return repaired.select("trip_id", "role", "code", "member_sk", "label")
+
+
 # -- everything ------------------------------------------------------------------------
 
 
@@ -424,15 +506,22 @@ def refresh(
     sources: Sources,
     relative_error: float = DEFAULT_RELATIVE_ERROR,
     latest_only: bool = False,
-) -> None:
-    """One incremental refresh: declare, land, load, silver, dimensions, fact."""
-    source_to_bronze(lake, sources)
+) -> list[str]:
+    """One incremental refresh: declare, land, load, silver, dimensions, fact.
+
+    Returns the lookups that are missing; while there are any, months land but no
+    table changes.
+    """
+    missing = source_to_bronze(lake, sources)
+    if missing:
+        return missing
     refresh_silver_trips(lake, relative_error, latest_only)
     for kind in LOOKUPS:
         refresh_silver_lookup(lake, kind)
     for kind in LOOKUPS:
         refresh_dimension(lake, kind)
     refresh_fact(lake, latest_only)
+    return []
 
 
 def table_counts(lake: Lake) -> DataFrame:

@@ -150,7 +150,7 @@ def land_lookup_files(
     """
     fs = FileSystem(spark)
     scratch = f"{root.rstrip('/')}/_scratch"
-    reports = []
+    reports = [spark.createDataFrame([], "lookup string, file_name string, row_count long, rows_equal long")]
     for name, df in lookups.items():
         cols = [c for c in df.columns if c != "file_name"]
         files = sorted(r["file_name"] for r in df.select("file_name").distinct().collect())
