@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_zone
 from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
-from tripstar.operators.dedup import dedup_by_key
+from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import assign_surrogate_keys, extend_key_map
 from tripstar.operators.merge import insert_only, upsert, upsert_whole
 from tripstar.operators.quantiles import (
@@ -411,3 +411,17 @@ def test_dedup_of_a_hot_key_is_partition_free(spark):
     assert a == b and len(a) == 2001
     winner = [r for r in a if r[0] == "hot"][0]
     assert winner[1:3] == min((y, m) for _, y, m, _ in hot)
+
+
+def test_one_trip_per_key_equals_the_general_dedup_without_a_sort(spark):
+    rng = random.Random(8)
+    keys = [rng.choice(["hot", f"k{i % 400}"]) for i in range(3000)]
+    value = {k: None if i % 7 == 0 else i / 3 for i, k in enumerate(sorted(set(keys)))}
+    trips = [(k, value[k], 2022 + rng.randint(0, 2), rng.randint(1, 12), rng.randint(1, 3_000_000)) for k in keys]
+    df = spark.createDataFrame(trips, "key string, distance double, year int, month int, batch_id long")
+    assert rows(one_trip_per_key(df, "key")) == rows(dedup_by_key(df, "key", ("year", "month"), "batch_id"))
+    df = df.drop("batch_id")
+    found = one_trip_per_key(df.repartition(5), "key")
+    assert rows(found) == rows(dedup_by_key(df, "key", ("year", "month")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -1,10 +1,10 @@
 """One row per key, chosen deterministically.
 
-The winner is the smallest row by a given ordering, picked with ``min`` over a
-struct of the ordering columns followed by every other column.  That is an
-ordinary hash aggregate: each task reduces its own copies of a key before the
-shuffle, so a key holding a large share of all rows costs one row per task,
-not one task holding all its rows.
+Both functions aggregate: each task reduces its own copies of a key before the
+shuffle, so a key holding a large share of all rows costs one row per task, not
+one task holding all its rows.  ``dedup_by_key`` takes any columns, but a minimum
+over a struct makes Spark sort each task's rows by key; ``one_trip_per_key`` hashes
+them, which the trips' numeric columns allow.
 """
 
 from __future__ import annotations
@@ -42,3 +42,22 @@ def dedup_by_key(
     return won.select(*[F.col(k) for k in keys], *[F.col(f"__pick.{c}").alias(c) for c in rest]).select(
         *df.columns
     )
+
+
+def one_trip_per_key(trips: DataFrame, key: str) -> DataFrame:
+    """Keep one row per content key: newest ``batch_id`` if there is one, then smallest year and month.
+
+    A content key fixes all of a trip's columns but these three, and none of them is
+    text, so that the minimum of each column gives the trip.  Batch, year and month
+    go into one long, whose minimum names the row that wins.
+    """
+    batched = "batch_id" in trips.columns
+    newest = -F.col("batch_id") if batched else F.lit(0).cast("long")
+    place = F.shiftleft(newest, 20) + F.col("year") * 16 + F.col("month")
+    fixed = [c for c in trips.columns if c not in (key, "batch_id", "year", "month")]
+    won = trips.groupBy(key).agg(F.min(place).alias("__place"), *[F.min(c).alias(c) for c in fixed])
+    month = F.col("__place").bitwiseAND((1 << 20) - 1)
+    won = won.withColumns({"year": F.shiftright(month, 4).cast("int"), "month": month.bitwiseAND(15).cast("int")})
+    if batched:
+        won = won.withColumn("batch_id", -F.shiftright("__place", 20))
+    return won.select(*trips.columns)

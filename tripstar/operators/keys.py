@@ -10,16 +10,13 @@ partitioned, so a recomputed task reproduces its keys.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Target rows per bucket and the bucket-count ceiling (the offsets table that
-# is broadcast never exceeds this many rows).
-_ROWS_PER_BUCKET = 200_000
-_MAX_BUCKETS = 1 << 20
+# Hash buckets, and so the most rows of the offsets table that is broadcast; a
+# hundred billion new keys give buckets of 1.5 million.
+_BUCKETS = 1 << 16
 
 
 def current_max(df: DataFrame, sk: str) -> int:
@@ -47,13 +44,10 @@ def assign_surrogate_keys(new_rows: DataFrame, key: str, sk: str, start: int) ->
     """Add ``sk`` numbered from ``start + 1`` to rows with distinct ``key`` values.
 
     Keys are numbered in (bucket, key) order, buckets being a hash of the key.
+    ``new_rows`` is computed twice: for the bucket sizes and for the rows.
     """
     spark = new_rows.sparkSession
-    n = new_rows.count()
-    if n == 0:
-        return new_rows.withColumn(sk, F.lit(None).cast("long")).limit(0)
-    buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / _ROWS_PER_BUCKET)))
-    bucketed = new_rows.withColumn("__b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    bucketed = new_rows.withColumn("__b", F.pmod(F.xxhash64(F.col(key)), F.lit(_BUCKETS)))
     sizes = sorted(
         (r["__b"], r["count"]) for r in bucketed.groupBy("__b").count().collect()
     )

@@ -23,7 +23,7 @@ from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
 from tripstar.functions.time import utc_year_month
 from tripstar.functions.trips import measured_trips
-from tripstar.operators.dedup import dedup_by_key
+from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import assign_surrogate_keys, current_max
 from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
@@ -349,12 +349,7 @@ def fact_source_rows(lake: Lake, lo: int, hi: int) -> DataFrame:
     changes = lake.read("silver.green_trip").where(
         (F.col("batch_id") > lo) & (F.col("batch_id") <= hi)
     )
-    one = dedup_by_key(
-        changes.select(*FACT_SOURCE_COLUMNS, "batch_id"),
-        KEY,
-        order=("year", "month"),
-        newest_first="batch_id",
-    ).drop("batch_id")
+    one = one_trip_per_key(changes.select(*FACT_SOURCE_COLUMNS, "batch_id"), KEY).drop("batch_id")
     dims = {k: lake.read(LOOKUPS[k].dim) for k in LOOKUPS}
     return fact_rows(resolve_keys(one, dims["zone"], dims["payment"], dims["type"]))
 
@@ -467,7 +462,7 @@ def repair_fact_keys(lake: Lake) -> DataFrame:
     lacking = fact.where(reduce(or_, [F.col(k).isNull() for k in keys])).select("trip_id", "year", "month", *keys)
     trips = lake.read("silver.green_trip").select(*FACT_SOURCE_COLUMNS, "batch_id")
     trips = trips.join(lacking.select(F.col("trip_id").alias(KEY)), on=KEY, how="left_semi")
-    one = dedup_by_key(trips, KEY, order=("year", "month"), newest_first="batch_id")
+    one = one_trip_per_key(trips, KEY)
     codes = one.select(F.col(KEY).alias("trip_id"), *[code for _, code, *_ in FACT_ROLES.values()])
     open_keys = F.array(
         *[

@@ -19,7 +19,7 @@ from tripstar.functions.lookups import normalize_payment, normalize_trip_type, n
 from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
 from tripstar.operators import diagnostics, reports
 from tripstar.operators.checks import star_checks
-from tripstar.operators.dedup import dedup_by_key
+from tripstar.operators.dedup import one_trip_per_key
 from tripstar.operators.quantiles import (
     QUARTILES,
     chained_fence_filter,
@@ -187,13 +187,13 @@ def batch_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One measured trip per content key, the smallest year and month winning."""
     m = measured(read_tables(spark, tables_dir).trips)
-    return dedup_by_key(m, KEY, order=("year", "month"))
+    return one_trip_per_key(m, KEY)
 
 
 def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's dimension surrogate keys and labels for both zone roles, payment and type."""
     t = read_tables(spark, tables_dir)
-    one = dedup_by_key(measured(t.trips), KEY, order=("year", "month"))
+    one = one_trip_per_key(measured(t.trips), KEY)
     lk = silver_lookups(t)
     dz, dp, dt = (checkpointed(dimension(lk[k], k)) for k in ("zone", "payment", "type"))
     return resolve_keys(one, dz, dp, dt).select(
@@ -216,7 +216,7 @@ def resolve_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_dimension_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip codes without a dimension member, per role, with their distinct trips."""
     t = read_tables(spark, tables_dir)
-    one = dedup_by_key(measured(t.trips), KEY, order=("year", "month"))
+    one = one_trip_per_key(measured(t.trips), KEY)
     lk = silver_lookups(t)
     return diagnostics.unmatched_codes(
         one,
@@ -293,7 +293,7 @@ def flagship_fare_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     written besides the checkpoint of the measured trips.
     """
     t = read_tables(spark, tables_dir)
-    one = dedup_by_key(fenced(measured(t.trips)), KEY, order=("year", "month"))
+    one = one_trip_per_key(fenced(measured(t.trips)), KEY)
     labels = normalize_payment(t.payments).where(F.col("payment_type_id").isNotNull())
     labels = labels.groupBy("payment_type_id").agg(F.min("payment_type").alias("payment_type"))
     return reports.fare_revenue_by_label(one, labels)

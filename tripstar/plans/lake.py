@@ -166,15 +166,12 @@ class Lake:
     def write_batches(self, name: str, df: DataFrame) -> None:
         """Publish rows of one or more batches into a batched table.
 
-        Rows are staged first, then moved in with dynamic partition overwrite,
-        which replaces exactly the (batch_id, ...) partitions present.
+        Rows are written once, with dynamic partition overwrite, which replaces
+        exactly the (batch_id, ...) partitions present when the job commits.  ``df``
+        may read other batches of the table.
         """
-        spec = SPECS[name]
         cols = [f.name for f in self.read_schema(name).fields]
-        staged = self.staging(name)
-        self.checked(name, df.select(*cols)).write.parquet(staged)
-        self._publish_partitions(name, staged, ("batch_id", *spec.partitions))
-        self.fs.delete_own(staged)
+        self._publish_partitions(name, self.checked(name, df.select(*cols)), ("batch_id", *SPECS[name].partitions))
 
     def checked(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with an error for every NULL in a column that the table declares NOT NULL."""
@@ -247,7 +244,7 @@ class Lake:
             parts = list(spec.partitions)
             content = self.spark.read.parquet(staged).select(*parts).distinct()
             present = {tuple(r) for r in content.collect()}
-            self._publish_partitions(name, staged, spec.partitions)
+            self._publish_partitions(name, self.spark.read.parquet(staged), spec.partitions)
             data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
             empty = self.spark.createDataFrame([], T.StructType(data_fields))
             for values in affected:
@@ -257,10 +254,9 @@ class Lake:
         if steps:
             self.fs.touch(self._journal, "[]")
 
-    def _publish_partitions(self, name: str, staged: str, partitions) -> None:
+    def _publish_partitions(self, name: str, rows: DataFrame, partitions) -> None:
         (
-            self.spark.read.parquet(staged)
-            .hint("rebalance", *partitions)
+            rows.hint("rebalance", *partitions)
             .write.partitionBy(*partitions)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
 from tripstar.functions.trips import measured_trips
-from tripstar.operators.dedup import dedup_by_key
+from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import assign_surrogate_keys
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
@@ -130,7 +130,7 @@ def build_star(t: Tables, relative_error: float = 0.0, trip_keys: bool = False)
     The fact gets ``trip_sk`` only with ``trip_keys``; reports do not need it.
     """
     silver = fenced(measured(t.trips), relative_error)
-    one = dedup_by_key(silver, KEY, order=("year", "month"))
+    one = one_trip_per_key(silver, KEY)
     lk = silver_lookups(t)
     dz, dp, dt = (dimension(lk[k], k, numbered=False) for k in ("zone", "payment", "type"))
     fact = fact_rows(resolve_keys(one, dz, dp, dt))
