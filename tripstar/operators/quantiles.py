@@ -248,8 +248,8 @@ def approx_quantiles(
     group_cols: Sequence[str] = (),
     relative_error: float = 0.01,
 ) -> Quantiles:
-    """percentile_approx per group, rank error within relative_error * n."""
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    """percentile_approx per group, rank error within half of relative_error * n."""
+    accuracy = max(1, int(round(2.0 / relative_error)))
     values, gcols = _values(df, column, group_cols)
     rows = (
         values.groupBy(*gcols)

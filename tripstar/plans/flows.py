@@ -29,7 +29,7 @@ from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, instant, now_micros
-from tripstar.session import reliable_checkpoint, work_dir
+from tripstar.session import reliable_checkpoint
 from tripstar.sources.control import mark_landed, pending_months
 from tripstar.sources.folder import read_lookup, read_months
 from tripstar.sources.landing import CSV_OPTIONS, land_lookup_files, land_trip_months
@@ -523,8 +523,3 @@ def table_counts(lake: Lake) -> DataFrame:
     """Rows per declared table of a lake."""
     rows = [(name, lake.read(name).count()) for name in TABLES]
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-def session_root(spark: SparkSession, label: str) -> str:
-    """A new folder for a lake under the session's shared checkpoint folder."""
-    return work_dir(spark, label)

@@ -145,7 +145,6 @@ FACT_KEYS = _schema(
 )
 
 CONTROL = _schema(("year", S), ("month", S), ("enabled", B))
-PROGRESS = _schema(("flow", S), ("batch_id", L), ("finished_on", TS))
 
 
 def columns(schema: T.StructType) -> list[str]:
