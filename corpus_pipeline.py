@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.llm import boilerplate, mixing, packing, simhash, toxicity
-from tripstar.llm.common import read_table, staged
+from tripstar.llm.common import in_stored_order, read_table, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents and their places in sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()))
+    """Token ids of all documents and their places in sequences of 2048 tokens, numbered in the documents' order."""
+    return packing.pack(packing.token_pieces(in_stored_order(docs), packing.default_tokenizer()))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from tests.llm.conftest import words
 from tests.llm.test_layout import tokenizer
+from tripstar.llm import packing
 
 
 def test_stages_drop_toxic_texts_and_copies_and_pack_the_rest(spark, tmp_path):
@@ -25,3 +26,23 @@ def test_stages_drop_toxic_texts_and_copies_and_pack_the_rest(spark, tmp_path):
     clean = {i for i in range(400) if i % 4}
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == clean
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == clean
+
+
+def test_sequences_follow_the_order_of_the_stored_documents(spark, tmp_path):
+    tokenizer()
+    texts = [words(20 + i, i) for i in range(300)]  # later files are larger, and Spark reads large ones first
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ordered = docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    ordered.write.parquet(str(tmp_path / "ordered"))
+    for given in (spark.read.parquet(str(tmp_path / "ordered")), docs.orderBy("doc_id")):
+        packed = corpus_pipeline.pack_sequences(spark, given, str(tmp_path)).where("offset = 0 and piece = 0")
+        first = [r["doc_id"] for r in packed.orderBy("sequence_id").collect()]
+        assert len(first) > 20 and first == sorted(first)
+
+
+def test_groups_of_pieces_number_their_sequences_one_after_another(spark):
+    pieces = spark.range(0, 400, 1, 8).selectExpr("id as doc_id", "0 as piece", "1 + id * 37 % 90 as length")
+    found = packing.pack(pieces, 100, group=100).orderBy("sequence_id").collect()
+    assert sorted({r["sequence_id"] for r in found}) == list(range(1 + found[-1]["sequence_id"]))
+    first = [r["doc_id"] for r in found if r["offset"] == 0]
+    assert first == sorted(first)

@@ -24,6 +24,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` in the order in which they were written.
+
+    Spark reads large files first, whatever their place; their names and the rows'
+    places in them tell the order.  A frame that is not a plain read of files is
+    written first.
+    """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        df = staged(df, "ordered")
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    return df.orderBy(F.length(part), part, "_metadata.file_path", "_metadata.row_index")
+
+
 def free_name(stem: str, *frames: DataFrame) -> str:
     """A column name starting with ``stem`` that none of ``frames`` has."""
     taken = {c.lower() for df in frames for c in df.columns}

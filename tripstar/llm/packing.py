@@ -17,7 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -150,8 +150,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) -> DataFra
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` (``doc_id``, ``piece``, ``length``).
 
     Neighbouring input partitions form groups of about ``group`` pieces, so that each
-    task packs a bounded number, every group leaves only a few sequences with room,
-    and an order in which the input mixes its sources carries over to the sequences.
+    task packs a bounded number and every group leaves only a few sequences with room.
+    Sequences are numbered from 0, group after group and within a group by the place of
+    their first piece in the input, so that an order which mixes sources carries over.
     ``length`` must lie between 1 and ``capacity``.  Rows may repeat and ``doc_id``
     may be null.  Other columns are kept.
     """
@@ -164,10 +165,19 @@ def pack(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) -> DataFra
     def rows(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values(row)
         where, offset = place(batch["length"].to_numpy(np.int64), capacity)
-        return pd.DataFrame({"_row": batch[row], "sequence_id": where * groups + key[0], "offset": offset})
+        opened = where[offset == 0]  # each sequence once, in the order of the input
+        number = np.empty_like(opened)
+        number[opened] = np.arange(len(opened))
+        return pd.DataFrame({"_row": batch[row], "_group": key[0], "_number": number[where], "offset": offset})
 
     narrow = kept.select(row, "length", F.floor(part * groups / parts).alias(of))
-    placed = narrow.groupBy(of).applyInPandas(rows, "_row long, sequence_id long, offset long")
+    placed = narrow.groupBy(of).applyInPandas(rows, "_row long, _group long, _number long, offset long")
+    placed = staged(placed, "places")
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)  # one row for each group
+    starts = placed.groupBy("_group").agg((F.max("_number") + 1).alias("_size"))
+    starts = starts.select("_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    placed = placed.join(F.broadcast(starts), "_group")
+    placed = placed.select("_row", (F.col("_start") + F.col("_number")).alias("sequence_id"), "offset")
     return kept.join(placed, kept[row] == placed["_row"]).drop(row, "_row")
 
 
