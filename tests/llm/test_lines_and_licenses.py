@@ -26,6 +26,18 @@ def test_lines_of_many_pages_of_a_site_go(spark, odd_docs, odd_rows, no_docs):
     assert boilerplate.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_short_pages_small_sites_and_copies_lose_their_frame(spark):
+    frame = "\n".join(words(40, 70 + i) for i in range(3))
+    rows = [(i, f"{frame}\nshort {i}", "framed") for i in range(30)]  # the frame is nearly all of each page
+    rows += [(100 + i, f"Menu\n{words(9, i)}", "small") for i in range(3)]
+    rows += [(200 + i, f"Menu\n{words(9, 50)}\n{words(9, 51)}", "small") for i in range(12)]
+    cleaned = boilerplate.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    assert all(found[i] == f"short {i}" for i in range(30))
+    assert all(found[100 + i] == words(9, i) for i in range(3))
+    assert all(found[200 + i] == f"{words(9, 50)}\n{words(9, 51)}" for i in range(12))
+
+
 def plain_words(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)

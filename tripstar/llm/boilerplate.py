@@ -20,35 +20,37 @@ def _lines(text: Column | str) -> Column:
 def repeated_lines(pages: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
     """The lines to drop, as one row for each site: ``site`` and ``line_keys`` (64-bit hashes).
 
-    A line counts once for each page that holds it.  A site has at most its mean
-    number of lines a page, divided by ``ratio``, in ``line_keys``.
+    A line counts once for each page that holds it, and pages of a site with
+    the same text count as one page.  A site has at most its mean number of
+    lines a page, divided by ``ratio``, in ``line_keys``.
     """
     host = F.coalesce(F.col(site), F.lit("")).alias("site")
-    totals = pages.groupBy(host).agg(F.count(F.lit(1)).alias("pages"))
-    lines = pages.select(host, F.explode(F.array_distinct(_lines("text"))).alias("line")).where("trim(line) <> ''")
-    found = lines.groupBy("site", F.xxhash64("line").alias("key")).agg(F.count(F.lit(1)).alias("holding"))
+    page = F.xxhash64("text").alias("page")
+    totals = pages.select(host, page).distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    # a page is hashed before its lines are taken apart, or Spark would hash it again for each line
+    lines = pages.select(host, page, "text").select("site", "page", F.explode(_lines("text")).alias("line")).where("trim(line) <> ''")
+    # copies go before lines are counted, so that a line on very many pages is dealt over all tasks
+    lines = lines.select("site", "page", F.xxhash64("line").alias("key")).distinct()
+    found = lines.groupBy("site", "key").agg(F.count(F.lit(1)).alias("holding"))
     found = found.where(F.col("holding") >= min_pages)
     found = found.join(totals, "site").where(F.col("holding") > F.col("pages") * ratio)
     return found.groupBy("site").agg(F.collect_list("key").alias("line_keys"))
 
 
-def drop_repeated_lines(
-    pages: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 10, most: float = 0.9
-) -> DataFrame:
+def drop_repeated_lines(pages: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 2) -> DataFrame:
     """Drop from ``text`` each line that more than ``ratio`` of its site's pages hold, and at least ``min_pages``.
 
-    All rows and columns stay.  Blank lines are never dropped.  A page that would
-    lose more than the share ``most`` of its characters is a copy of other pages
-    rather than a page with a frame; it is left whole, for document deduplication.
-    A null text stays null, and rows without a site form one site.
+    All rows and columns stay.  Blank lines are never dropped.  Copies of a page count
+    as one page: they lose the site's frame like any other page, but keep the text that
+    only they share, for document deduplication.  A null text stays null, and rows
+    without a site form one site.
     """
     bad = staged(repeated_lines(pages, site, ratio, min_pages), "repeated-lines")
     keys, of = free_name("line_keys", pages), free_name("site_key", pages)
     bad = bad.select(F.col("site").alias(of), F.col("line_keys").alias(keys))
     joined = pages.join(bad, F.coalesce(pages[site], F.lit("")) == bad[of], "left")
     left = F.array_join(F.filter(_lines("text"), lambda x: ~F.array_contains(keys, F.xxhash64(x))), "\n")
-    whole = F.col(keys).isNull() | (F.length(left) < F.length("text") * (1 - most))
-    cleaned = F.when(whole, F.col("text")).otherwise(left)
+    cleaned = F.when(F.col(keys).isNull(), F.col("text")).otherwise(left)
     return joined.select(*[cleaned.alias(c) if c == "text" else pages[c] for c in pages.columns])
 
 
