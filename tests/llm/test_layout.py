@@ -110,6 +110,15 @@ def test_every_source_stays_within_a_block_of_its_share():
             break
 
 
+def test_sources_keep_their_share_of_the_rows_to_the_end(spark):
+    counts = {"large": 100, **{f"small{i}": 10 for i in range(20)}, "one": 1}
+    docs = spark.createDataFrame([(i, s) for s, n in counts.items() for i in range(n)], "doc_id long, source string")
+    seen, total = Counter(), sum(counts.values())
+    for at, r in enumerate(mixing.mix(docs).orderBy("position").collect(), 1):
+        seen[r["source"]] += 1
+        assert all(abs(seen[s] - at * n / total) < 1.000001 for s, n in counts.items())
+
+
 def test_mixing_places_every_row_once(odd_docs, odd_rows, no_docs):
     found = mixing.mix(odd_docs, {"s0": 2, "s1": 1}).collect()
     assert sorted(r["position"] for r in found) == list(range(len(odd_rows)))

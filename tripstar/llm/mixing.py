@@ -26,7 +26,8 @@ _NUMBERED = 5_000
 def interleave(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int]]:
     """Order the blocks of all sources; returns ``(source, block)`` in turn.
 
-    Once a source has no block left, the others share its part by their weights.
+    Once a source lacks a block that it could start, the others share its part by
+    their weights.  Weights in proportion to ``blocks`` hold to the last block.
     """
     order: list[tuple[str, int]] = []
     done = dict.fromkeys(blocks, 0)
@@ -38,28 +39,29 @@ def interleave(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[
         ready: list[tuple[int, str]] = []  # by deadline
         slot = 0
         while True:
-            while waiting and waiting[0][0] <= slot:
+            while waiting and waiting[0][0] <= slot and done[waiting[0][1]] < blocks[waiting[0][1]]:
                 s = heapq.heappop(waiting)[1]
                 heapq.heappush(ready, (-(-(done[s] - first[s] + 1) * whole // parts[s]), s))
+            if waiting and waiting[0][0] <= slot:  # a source has run out
+                break
             s = heapq.heappop(ready)[1]
             order.append((s, done[s]))
             done[s] += 1
             slot += 1
-            if done[s] == blocks[s]:
-                break
             heapq.heappush(waiting, ((done[s] - first[s]) * whole // parts[s], s))
     return order
 
 
 def mix(
-    docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 0.5, source: str = "source"
+    docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 1.0, source: str = "source"
 ) -> DataFrame:
     """Add ``position``, the place of each row in an order that mixes sources by weight.
 
     ``weights`` are target shares by source and need not add up to 1; a source that
-    they lack gets weight 1.  Without ``weights`` a source weighs its number of rows
-    to the power ``smoothing``, so that small sources are heard early.  Every row
-    keeps one place, counted from 0; rows without a source form one source named
+    they lack gets weight 1.  They hold until the first source runs out.  Without
+    ``weights`` a source weighs its number of blocks to the power ``smoothing``: at 1
+    its share holds to the end, and below 1 small sources are heard early and run out.
+    Every row keeps one place, counted from 0; rows without a source form one source named
     ''.  Rows of a source come in a hashed order, so that its copies lie apart.
 
     The driver sees one count for each source and at most ``BLOCKS`` blocks more.
@@ -69,9 +71,10 @@ def mix(
     docs = docs.withColumn(key, F.coalesce(F.col(source), F.lit("")))
     counts = {r[0]: r[1] for r in docs.groupBy(key).count().collect()}
     rows = max(1, sum(counts.values()) // BLOCKS)
-    weights = {s: weights.get(s, 1.0) for s in counts} if weights else {s: n**smoothing for s, n in counts.items()}
+    blocks = {s: -(-n // rows) for s, n in counts.items()}
+    weights = {s: weights.get(s, 1.0) for s in counts} if weights else {s: n**smoothing for s, n in blocks.items()}
     plan, at = [], 0
-    for s, block in interleave({s: -(-n // rows) for s, n in counts.items()}, weights):
+    for s, block in interleave(blocks, weights):
         plan.append((s, block, at))
         at += min(rows, counts[s] - block * rows)
     frame = pd.DataFrame(plan, columns=["s", "b", "at"]).astype({"s": str, "b": "int64", "at": "int64"})
