@@ -9,6 +9,7 @@ from itertools import combinations
 
 import xxhash
 
+from tests.llm.conftest import words
 from tripstar.llm import block_names, simhash
 from tripstar.llm.components import components
 
@@ -93,13 +94,23 @@ def test_near_duplicate_groups_name_their_smallest_document(odd_docs, odd_rows,
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-def test_one_document_of_each_near_duplicate_group_stays(odd_docs):
+def test_one_row_of_each_near_duplicate_group_stays(odd_docs, odd_rows, no_docs):
     kept = simhash.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(odd_docs).collect()}
-    ids = [r["doc_id"] for r in kept.collect()]
+    rows = [tuple(r) for r in kept.collect()]
+    ids = [r[0] for r in rows]
     assert {i for i in ids if i is not None} == {c for i, c in groups.items() if i is not None}
-    assert ids.count(None) == 2 and ids.count(0) == 2
+    prints = [plain_fingerprint(t) for _, t, *_ in odd_rows]
+    root = groups_of(sorted(set(prints)), lambda a, b: (a ^ b).bit_count() <= 3)
+    assert sorted(root[plain_fingerprint(r[1])] for r in rows) == sorted(set(root.values()))
+    assert set(rows) <= set(odd_rows) and simhash.keep_one_of_each(no_docs).count() == 0
+
+
+def test_a_unique_text_outlives_a_copy_of_the_same_id(spark):
+    rows = [(1, words(50, 1)), (2, words(50, 1)), (2, words(50, 2)), (3, words(50, 3)), (3, words(50, 3))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3]]
 
 
 def expected_copies(rows: list[tuple]) -> list[tuple]:

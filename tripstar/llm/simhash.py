@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.common import read_table, staged
@@ -60,15 +60,20 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes * 2 > count).tobytes(), "big")
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every row of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id``, ``text_key`` (a hash) and signed 64-bit ``fp`` of every row of ``docs`` (``doc_id``, ``text``)."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([fingerprint(t, words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.view(np.int64)})
+            yield batch[["doc_id", "text_key"]].assign(fp=values.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rows, "doc_id long, fp long")
+    docs = docs.select(F.col("doc_id").cast("long"), _text_key(), "text")
+    return docs.mapInPandas(rows, "doc_id long, text_key long, fp long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -160,6 +165,16 @@ def near_links(values: DataFrame, radius: int, compare: int = _COMPARE) -> DataF
     return out.where("a <> b")
 
 
+def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """The fingerprints of ``docs`` with ``root``, a fingerprint that names the group, and ``component_id``."""
+    prints = staged(fingerprints(docs, words), "fingerprints")
+    firsts = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    roots = components(near_links(firsts, radius))
+    named = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(named.join(least, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates.
 
@@ -168,23 +183,27 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     as empty.  Rows without a ``doc_id`` keep a row, and their group is named by
     its other members (null if it has none).  Other columns are ignored.
     """
-    prints = staged(fingerprints(docs, words), "fingerprints")
-    firsts = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = components(near_links(firsts, radius))
-    named = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_print = named.join(least, "root").select("fp", "component_id")
-    return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, words, radius).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate of smaller ``doc_id``.
+    """One row of each group of near duplicates in ``docs``: the one of smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` stand or fall together; rows without one stay.
+    Rows are told apart by ``doc_id`` and text, so rows that share only a ``doc_id``
+    don't fall together.  A row without a ``doc_id`` stays if its group has no other.
     """
-    groups = near_duplicates(docs, words, radius)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = _grouped(docs, words, radius).groupBy("root", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    rows = staged(rows, "distinct-rows")
+    first = staged(rows.groupBy("root").agg(F.min("key").alias("first")), "first-rows")
+    rows = rows.join(first, "root").select("key.doc_id", "key.text_key", "n", (F.col("key") == F.col("first")).alias("stays"))
+    rows = staged(rows.where("n > 1 or not stays"), "repeated-rows").alias("rows")
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("rows.doc_id")) & (F.xxhash64(docs["text"]) == F.col("rows.text_key"))
+    kept = docs.join(rows, same, "left_anti")
+    again = rows.where("stays")  # rows that repeat id and text; one of them stays
+    if again.isEmpty():
+        return kept
+    return kept.union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
