@@ -131,20 +131,20 @@ def test_tables_are_partitioned_as_declared(runs):
 
 def test_replay_after_a_stop_equals_a_clean_run(spark, runs):
     lake = new_lake(spark)
-    original = lake.record_done
+    original, stopped = lake.record_done, []
 
-    for flow in ("silver.green_trip", "gold.dim_zone", "gold.fact_trips"):
+    def stop(name, batch_id):
+        if name not in stopped:  # every flow stops once, after its write
+            stopped.append(name)
+            raise Stop(name)
+        return original(name, batch_id)
 
-        def stop(name, batch_id, _flow=flow):
-            if name == _flow:
-                raise Stop(name)
-            return original(name, batch_id)
-
-        lake.record_done = stop
+    lake.record_done = stop
+    for _ in range(3):  # silver, then dimensions, then the fact
         with pytest.raises(Stop):
             flows.refresh(lake, runs["first"], relative_error=0.0)
-    lake.record_done = original
     flows.refresh(lake, runs["first"], relative_error=0.0)
+    assert {"silver.green_trip", "silver.zone", "gold.dim_zone", "gold.fact_trips"} < set(stopped)
     replayed = frozen(lake)
     for name in TABLES:
         if name.startswith("bronze"):
@@ -182,4 +182,4 @@ def test_catch_up_equals_one_batch_per_run(spark):
     b = apart.read("silver.green_trip").select(cols)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    assert set(together.batches("silver.trip_keys")) == {1, 2, 3}
+    assert set(together.batches("silver.green_trip")) == {1, 2, 3}

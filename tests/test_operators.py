@@ -7,13 +7,15 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_zone
+from tripstar.functions.time import in_months
 from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
 from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
-from tripstar.operators.keys import assign_surrogate_keys, extend_key_map
+from tripstar.operators.keys import assign_surrogate_keys, extend_key_map, number_in_blocks
 from tripstar.operators.merge import insert_only, upsert, upsert_whole
 from tripstar.operators.quantiles import (
     approx_quantiles,
@@ -425,3 +427,19 @@ def test_one_trip_per_key_equals_the_general_dedup_without_a_sort(spark):
     assert rows(found) == rows(dedup_by_key(df, "key", ("year", "month")))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_keys_in_blocks_are_new_and_the_same_again(spark):
+    rows = [(f"k{i}", 5 if i == 3 else None) for i in range(300)]
+    given = [spark.createDataFrame(rows, "k string, sk long").repartition(n) for n in (1, 7)]
+    first, again = ({r["k"]: r["sk"] for r in number_in_blocks(df, "k", "sk", 900, 4).collect()} for df in given)
+    assert first == again and len(set(first.values())) == 300
+    assert first.pop("k3") == 5 and min(first.values()) > 900
+
+
+def test_month_ranges_cover_exactly_their_months(spark):
+    stamps = ["2023-12-31 23:59:59.999999", "2024-01-01", "2024-02-29 12:00:00", "2024-03-01", "2024-05-31 23:59:59", "9999-12-31"]
+    df = spark.createDataFrame([(datetime.fromisoformat(s),) for s in stamps], "t timestamp_ntz").select(F.col("t").cast("timestamp").alias("t"))
+    inside = df.where(in_months(F.col("t"), [202405, 202402, 202401])).select(F.date_format("t", "yyyyMM")).collect()
+    assert sorted(r[0] for r in inside) == ["202401", "202402", "202405"]
+    assert df.where(in_months(F.col("t"), [])).isEmpty() and df.where(in_months(F.col("t"), [999912])).count() == 1

@@ -92,26 +92,57 @@ def facts(spark, rows: list[tuple[str, int]]):
 
 @pytest.mark.parametrize("writes", [0, 1, 2])
 def test_a_replayed_upsert_leaves_no_copy_of_a_moved_trip(spark, lake, monkeypatch, writes):
-    flows.upsert_fact(lake, facts(spark, [("a", 11), ("b", 11), ("c", 12)]))
+    first = flows.upsert_fact(lake, facts(spark, [("a", 11), ("b", 11), ("c", 12), ("e", 10)]))
+    assert first == {(2024, 10): 1, (2024, 11): 2, (2024, 12): 1}
     keys = {r["trip_id"]: r["trip_sk"] for r in lake.read("gold.fact_trips").collect()}
-    moved, original, done = facts(spark, [("a", 12), ("d", 12)]), Lake._publish_partitions, []
+    moved, done = facts(spark, [("a", 12), ("d", 12), ("e", 12)]), []
 
-    def stop(self, *args):
-        if len(done) == writes:
-            raise InterruptedError
-        done.append(args)
-        return original(self, *args)
+    def stopping(write):
+        def stop(self, *args):
+            if len(done) == writes:
+                raise InterruptedError
+            done.append(args)
+            return write(self, *args)
 
-    monkeypatch.setattr(Lake, "_publish_partitions", stop)
+        return stop
+
+    # the upsert publishes the rows and then empties October, which lost its only trip
+    monkeypatch.setattr(Lake, "publish", stopping(Lake.publish))
+    monkeypatch.setattr(Lake, "empty_partition", stopping(Lake.empty_partition))
     if writes < 2:
         with pytest.raises(InterruptedError):
             flows.upsert_fact(lake, moved)
+    else:
+        assert flows.upsert_fact(lake, moved) == {(2024, 12): 1} and len(done) == 2
     monkeypatch.undo()
     flows.upsert_fact(lake, moved)
     found = sorted((r["trip_id"], r["month"]) for r in lake.read("gold.fact_trips").collect())
-    assert found == [("a", 12), ("b", 11), ("c", 12), ("d", 12)]
+    assert found == [("a", 12), ("b", 11), ("c", 12), ("d", 12), ("e", 12)]
     after = {r["trip_id"]: r["trip_sk"] for r in lake.read("gold.fact_trips").collect()}
-    assert keys.items() <= after.items() and len(set(after.values())) == 4
+    assert keys.items() <= after.items() and len(set(after.values())) == 5
+
+
+def test_a_replayed_batch_leaves_nothing_of_the_stopped_run(spark, lake):
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lake.read_schema("silver.green_trip").fields)
+    names = [f.name for f in lake.read_schema("silver.green_trip").fields]
+
+    def trips(*rows: tuple[str, int, int]):
+        known = [{"deterministic_hash_key": k, "year": 2024, "month": m, "batch_id": b} for k, m, b in rows]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in known], fields)
+
+    lake.write_batches("silver.green_trip", trips(("a", 1, 1), ("b", 1, 2), ("c", 2, 2)), [1, 2])
+    lake.write_batches("silver.green_trip", trips(("b", 1, 2)), [2])
+    found = lake.read("silver.green_trip").select("deterministic_hash_key", "month", "batch_id").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 1), ("b", 1, 2)]
+
+
+def test_merges_do_not_shuffle_stored_rows(spark, lake):
+    flows.upsert_fact(lake, facts(spark, [("a", 11), ("b", 12)]))
+    new = facts(spark, [("b", 12), ("c", 12)]).hint("merge")
+    stored = Lake(spark, lake.root).merge_target("gold.fact_trips").select("trip_id", "trip_sk")
+    for kind in ("left", "left_anti"):
+        plan = new.join(stored, "trip_id", kind)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
 def test_a_month_lands_again_only_when_its_records_changed(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_late_lookups_lose_no_month_and_repaired_facts_get_their_keys(spark, tmp
     lake = Lake(spark, work_dir(spark, "folder"))
 
     def refresh(control=None) -> list[str]:
-        return flows.refresh(lake, flows.folder_sources(lake, str(tmp_path), control), relative_error=0.0)
+        sources = flows.folder_sources(lake, str(tmp_path), control)
+        return flows.refresh(lake, sources, relative_error=0.0).missing_lookups
 
     assert refresh(control) == ["type"]
     assert all(lake.read(name).isEmpty() for name in TABLES)

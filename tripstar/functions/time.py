@@ -8,6 +8,10 @@ keys print the same text whatever time zone the session uses.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,3 +57,16 @@ def utc_wall_clock(c: Column) -> Column:
 def utc_year_month(c: Column) -> Column:
     """yyyymm of an instant's UTC wall clock, as int."""
     return (utc_year(c) * 100 + utc_month(c)).cast("int")
+
+
+def in_months(c: Column, months: list[int]) -> Column:
+    """Whether an instant lies in one of the UTC months (yyyymm), as ranges that Parquet statistics can skip by."""
+    ranges: list[list[int]] = []  # of months counted from year 0, the end excluded
+    for at in sorted({m // 100 * 12 + m % 100 - 1 for m in months}):
+        if ranges and ranges[-1][1] == at:
+            ranges[-1][1] += 1
+        else:
+            ranges.append([at, at + 1])
+    first = lambda at: datetime(at // 12, at % 12 + 1, 1) if at < 120_000 else datetime.max
+    start = lambda at: F.timestamp_micros(F.lit((first(at) - datetime(1970, 1, 1)) // timedelta(microseconds=1)))
+    return reduce(or_, [(c >= start(a)) & (c < start(b)) for a, b in ranges], F.lit(False))

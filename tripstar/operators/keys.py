@@ -65,3 +65,15 @@ def assign_surrogate_keys(new_rows: DataFrame, key: str, sk: str, start: int) ->
         .withColumn(sk, F.col("__off") + F.row_number().over(w))
         .drop("__b", "__off")
     )
+
+
+def number_in_blocks(rows: DataFrame, key: str, sk: str, start: int, blocks: int) -> DataFrame:
+    """Give each row without an ``sk`` one above ``start``, in a single pass over ``rows``.
+
+    Rows are dealt by ``key``, which must be distinct, over a fixed number of ``blocks``.
+    Each block has a range of numbers of its own and numbers its rows in order of their
+    keys, so nothing has to be counted first.  The same rows get the same numbers
+    again; numbers have gaps.
+    """
+    dealt = rows.repartition(blocks, key).sortWithinPartitions(key)
+    return dealt.withColumn(sk, F.coalesce(F.col(sk), F.monotonically_increasing_id() + start + 1))

@@ -9,22 +9,23 @@ rows and overwrites them in place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from operator import or_
-from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
-from tripstar.functions.time import utc_year_month
+from tripstar.functions.time import in_months, utc_year_month
 from tripstar.functions.trips import measured_trips
 from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
-from tripstar.operators.keys import assign_surrogate_keys, current_max
+from tripstar.operators.keys import number_in_blocks
 from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
 from tripstar.operators.star import fact_rows, resolve_keys
@@ -32,7 +33,7 @@ from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, in
 from tripstar.session import reliable_checkpoint
 from tripstar.sources.control import mark_landed, pending_months
 from tripstar.sources.folder import read_lookup, read_months
-from tripstar.sources.landing import CSV_OPTIONS, land_lookup_files, land_trip_months
+from tripstar.sources.landing import CSV_OPTIONS, LandedMonths, land_lookup_files, land_trip_months
 from tripstar.streaming.file_loads import load_new_files
 
 KEY = "deterministic_hash_key"
@@ -63,6 +64,19 @@ class Sources:
         return {"zone": self.zones, "payment": self.payments, "type": self.types}
 
 
+@dataclass
+class Refreshed:
+    """What a refresh took in: missing lookups, every enabled month, and new facts by stored (year, month).
+
+    ``months.report`` has a row for each month that was enabled when the refresh began;
+    those without a file stay enabled.
+    """
+
+    missing_lookups: list[str]
+    months: LandedMonths
+    facts_added: dict[tuple[int, int], int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class LookupSpec:
     """Where a lookup lives in each layer, its code, surrogate key and attributes."""
@@ -117,14 +131,11 @@ def control_table(lake: Lake, control: DataFrame | None = None) -> DataFrame:
     """The stored control table, seeded or replaced by ``control`` when given."""
     path = f"{lake.root}/control"
     if control is not None:
-        lake.write_version(path, control.select("year", "month", "enabled"))
-    current = lake.current(path)
-    if current is None:
-        return lake.spark.createDataFrame([], S.CONTROL)
-    return lake.spark.read.schema(S.CONTROL).parquet(current)
+        lake.write_snapshot(path, control.select("year", "month", "enabled"))
+    return lake.snapshot(path, S.CONTROL)
 
 
-def land_months(lake: Lake, trips: DataFrame, control: DataFrame | None):
+def land_months(lake: Lake, trips: DataFrame, control: DataFrame | None) -> LandedMonths:
     """Land pending trip months and disable the landed ones in the control table."""
     control = control_table(lake, control)
     landed = land_trip_months(lake.spark, control, trips, lake.landing(LANDING_TRIPS))
@@ -149,16 +160,17 @@ def folder_sources(lake: Lake, folder: str, control: DataFrame | None = None) ->
     return Sources(trips, *lookups, control)
 
 
-def land_sources(lake: Lake, sources: Sources) -> list[str]:
+def land_sources(lake: Lake, sources: Sources) -> Refreshed:
     """Land pending trip months, disable them, and land the lookup files.
 
-    Returns the kinds of lookup that have neither landed before nor been delivered now.
+    Reports every enabled month and the kinds of lookup that have neither landed before
+    nor been delivered now.
     """
-    land_months(lake, sources.trips, sources.control)
+    months = land_months(lake, sources.trips, sources.control)
     delivered = {kind: rows for kind, rows in sources.lookups().items() if rows is not None}
     land_lookup_files(lake.spark, delivered, lake.root)
     landed = {kind for kind in LOOKUPS if lake.fs.list_files(lake.landing(LANDING_LOOKUPS[kind]), ".csv")}
-    return [kind for kind in LOOKUPS if kind not in delivered and kind not in landed]
+    return Refreshed([kind for kind in LOOKUPS if kind not in delivered and kind not in landed], months)
 
 
 def load_bronze_trips(lake: Lake) -> list[int]:
@@ -195,19 +207,29 @@ def load_bronze_lookup(lake: Lake, kind: str) -> list[int]:
     ).batches
 
 
-def source_to_bronze(lake: Lake, sources: Sources) -> list[str]:
+def together(*flows: Callable[[], object]) -> None:
+    """Run independent flows at the same time, so that small ones fill the cluster's gaps.
+
+    All of them end before this returns; the first failure is raised then, and what
+    depends on them doesn't start.
+    """
+    with ThreadPoolExecutor(len(flows)) as pool:
+        running = [pool.submit(flow) for flow in flows]
+    for flow in running:
+        flow.result()
+
+
+def source_to_bronze(lake: Lake, sources: Sources) -> Refreshed:
     """Declare the tables, land what is pending and load every new file into bronze.
 
     Nothing is loaded while a lookup is missing; months that landed meanwhile are
-    loaded once it has arrived.  Returns the missing lookups.
+    loaded once it has arrived.  Returns what landed and what is missing.
     """
     lake.declare()
-    missing = land_sources(lake, sources)
-    if not missing:
-        for kind in LOOKUPS:
-            load_bronze_lookup(lake, kind)
-        load_bronze_trips(lake)
-    return missing
+    found = land_sources(lake, sources)
+    if not found.missing_lookups:
+        together(partial(load_bronze_trips, lake), *[partial(load_bronze_lookup, lake, kind) for kind in LOOKUPS])
+    return found
 
 
 # -- silver ------------------------------------------------------------------------
@@ -257,23 +279,13 @@ def refresh_silver_trips(
         survivors = fence_batches(measured, relative_error)
         if len(todo) > 1:
             survivors = first_batch_rows(survivors, KEY)
-        survivors = survivors.withColumn("pickup_month", utc_year_month(F.col("pickup_datetime")))
         months = pickup_months(survivors)
-        # Keys of earlier batches, read only for the pickup months at hand.
-        earlier = (
-            lake.read("silver.trip_keys")
-            .where((F.col("batch_id") < min(todo)) & F.col("pickup_month").isin(months))
-            .select(KEY, "pickup_month")
-        )
-        fresh = survivors.join(earlier, on=[KEY, "pickup_month"], how="left_anti")
-        lake.write_batches(flow, fresh.withColumn("modified_on", instant(now_micros())))
+        # keys of earlier batches: read for the pickup months at hand, and where they are
+        earlier = lake.merge_target(flow).where((F.col("batch_id") < min(todo)) & in_months(F.col("pickup_datetime"), months))
+        fresh = survivors.join(earlier.select(KEY), on=KEY, how="left_anti")
+        lake.write_batches(flow, fresh.withColumn("modified_on", instant(now_micros())), todo)
     finally:
         measured.unpersist()
-    written = lake.read(flow).where(F.col("batch_id").isin(todo))
-    lake.write_batches(
-        "silver.trip_keys",
-        written.select(KEY, utc_year_month(F.col("pickup_datetime")).alias("pickup_month"), "batch_id"),
-    )
     lake.record_done(flow, max(todo))
     return todo
 
@@ -356,86 +368,65 @@ def fact_source_rows(lake: Lake, lo: int, hi: int) -> DataFrame:
 
 def pickup_months(df: DataFrame) -> list[int]:
     """Distinct pickup months (yyyymm) of a frame: one value per calendar month."""
-    return sorted(r[0] for r in df.select("pickup_month").distinct().collect() if r[0] is not None)
+    months = df.select(utc_year_month(F.col("pickup_datetime")).alias("m")).distinct().collect()
+    return sorted(r["m"] for r in months if r["m"] is not None)
 
 
-def upsert_fact(lake: Lake, source: DataFrame) -> None:
+def _in_partitions(places: Iterable[tuple[int, int]]) -> Column:
+    return reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in places], F.lit(False))
+
+
+def upsert_fact(lake: Lake, source: DataFrame) -> dict[tuple[int, int], int]:
     """Upsert fact rows (one per trip_id, no trip_sk) into the fact table.
 
     Matched trips take every new value, keep their trip_sk and may move to
-    another (year, month) partition; new trips are numbered above the current
-    maximum.  Existing keys are looked up in the fact key index for the
-    source's pickup months only.  The key high-water mark is recorded before
-    the index and the fact, which change together, so a replay reuses keys already
-    handed out, never hands out one twice and leaves no copy of a moved trip.  Only
-    fact partitions that gain, lose or change rows are rewritten, and one left
-    empty is emptied.
+    another (year, month) partition; new trips get keys above the largest one in use.
+    Returns the number of new trips by the (year, month) that they are stored under.
+
+    The source is staged once with its keys, and one partition overwrite publishes it
+    together with the other rows of every partition that gains, loses or changes rows.
+    A partition that loses all its rows is emptied after that; a replay of an upsert
+    that stopped in between finds both places of a moved trip and empties the old one.
     """
     flow = "gold.fact_trips"
-    spark = lake.spark
-    lake.recover()
-    # Stage the source once: key assignment and the rewrites read it several
-    # times, and the staged copy cuts the lineage.
-    staged_rows = lake.staging(flow)
-    source.withColumn("pickup_month", utc_year_month(F.col("pickup_datetime"))).write.parquet(
-        staged_rows
+    stored = lake.merge_target(flow)
+    known = stored.where(in_months(F.col("pickup_datetime"), pickup_months(source)))
+    place = F.struct("year", "month")
+    known = known.groupBy("trip_id").agg(F.min("trip_sk").alias("trip_sk"), F.collect_set(place).alias("places"))
+    numbered = number_in_blocks(
+        source.join(known, on="trip_id", how="left"), "trip_id", "trip_sk", lake.largest_key(flow, "trip_sk"), lake.buckets
     )
-    rows = spark.read.parquet(staged_rows)
-    months = pickup_months(rows)
-    index = lake.read("gold.fact_keys")
-    known = index.where(F.col("pickup_month").isin(months))
-    matched = rows.join(known.select("trip_id", "trip_sk"), on="trip_id", how="inner")
-    fresh = rows.join(known.select("trip_id"), on="trip_id", how="left_anti")
-    # Keys are numbered above the recorded high-water mark, so finding the
-    # start reads no data; the key index is scanned only for a lake that has
-    # no mark yet.
-    start = lake.key_high_water(flow)
-    if start is None:
-        start = current_max(index, "trip_sk")
-    numbered = assign_surrogate_keys(fresh, "trip_id", "trip_sk", start)
-    cols = [*S.columns(S.FACT_TRIPS), "pickup_month"]
     staged = lake.staging(flow)
-    matched.select(*cols).unionByName(numbered.select(*cols)).write.parquet(staged)
-    up = spark.read.parquet(staged)
-    top = up.agg(F.max("trip_sk")).first()[0]
-    if top is not None and top > start:
-        lake.record_key_high_water(flow, int(top))
-    moved_from = known.join(up.select("trip_id"), on="trip_id", how="left_semi")
-    touched = up.select("year", "month").union(moved_from.select("year", "month")).distinct()
-    affected = [(r["year"], r["month"]) for r in touched.collect()]
-    changes = []
-    if months:
-        keys = (
-            known.join(up.select("trip_id"), on="trip_id", how="left_anti")
-            .unionByName(up.select(*S.columns(S.FACT_KEYS)))
-        )
-        changes.append(("gold.fact_keys", keys, [(m,) for m in months]))
-    if affected:
-        target = lake.read(flow)
-        in_affected = reduce(
-            or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in affected]
-        )
-        content = (
-            target.where(in_affected)
-            .join(up.select("trip_id"), on="trip_id", how="left_anti")
-            .unionByName(up.select(*target.columns))
-        )
-        changes.append((flow, content, affected))
-    lake.replace_partitions(changes)
+    numbered.select(*S.columns(S.FACT_TRIPS), "places").write.parquet(staged)
+    rows = lake.spark.read.schema(numbered.select(*S.columns(S.FACT_TRIPS), "places").schema).parquet(staged)
+    counts = rows.groupBy("year", "month").agg(
+        F.count_if(F.col("places").isNull()).alias("added"), F.array_distinct(F.flatten(F.collect_set("places"))).alias("before")
+    )
+    found = counts.collect()  # a row for each partition
+    now = {(r["year"], r["month"]) for r in found}
+    before = {tuple(p) for r in found for p in r["before"]}
+    if found:
+        others = stored.where(_in_partitions(now | before)).join(rows.select("trip_id"), on="trip_id", how="left_anti")
+        left = before - now
+        if left:
+            left -= {tuple(r) for r in others.where(_in_partitions(left)).select("year", "month").distinct().collect()}
+        lake.publish(flow, others.unionByName(rows.drop("places")))
+        for year, month in left:
+            lake.empty_partition(flow, {"year": year, "month": month})
     lake.fs.delete_own(staged)
-    lake.fs.delete_own(staged_rows)
+    return {(r["year"], r["month"]): r["added"] for r in found if r["added"]}
 
 
-def refresh_fact(lake: Lake, latest_only: bool = False) -> bool:
-    """Upsert the silver trips added since the last run into the fact on trip_id."""
+def refresh_fact(lake: Lake, latest_only: bool = False) -> dict[tuple[int, int], int]:
+    """Upsert the silver trips added since the last run into the fact on trip_id; new trips by (year, month)."""
     flow = "gold.fact_trips"
     rng = changed_range(lake, flow, "silver.green_trip", latest_only)
     if rng is None:
-        return False
+        return {}
     lo, hi = rng
-    upsert_fact(lake, fact_source_rows(lake, lo, hi))
+    added = upsert_fact(lake, fact_source_rows(lake, lo, hi))
     lake.record_done(flow, hi)
-    return True
+    return added
 
 
 #: Roles of the dimensions in the fact: its key, the code in silver, the lookup and the member's label.
@@ -456,8 +447,7 @@ def repair_fact_keys(lake: Lake) -> DataFrame:
     ``member_sk`` and ``label``.
     """
     flow = "gold.fact_trips"
-    lake.recover()
-    fact = lake.read(flow)
+    fact = lake.merge_target(flow)
     keys = [key for key, *_ in FACT_ROLES.values()]
     lacking = fact.where(reduce(or_, [F.col(k).isNull() for k in keys])).select("trip_id", "year", "month", *keys)
     trips = lake.read("silver.green_trip").select(*FACT_SOURCE_COLUMNS, "batch_id")
@@ -486,10 +476,8 @@ def repair_fact_keys(lake: Lake) -> DataFrame:
         new = repaired.groupBy("trip_id").agg(
             *[F.max(F.when(F.col("role") == role, F.col("member_sk"))).alias(f"new_{key}") for role, (key, *_) in FACT_ROLES.items()]
         )
-        in_affected = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in affected])
-        content = fact.where(in_affected).join(new, on="trip_id", how="left")
-        content = content.withColumns({key: F.coalesce(key, f"new_{key}") for key in keys})
-        lake.replace_partitions([(flow, content, affected)])
+        content = fact.where(_in_partitions(affected)).join(new, on="trip_id", how="left")
+        lake.publish(flow, content.withColumns({key: F.coalesce(key, f"new_{key}") for key in keys}))
     return repaired.select("trip_id", "role", "code", "member_sk", "label")
 
 
@@ -501,22 +489,24 @@ def refresh(
     sources: Sources,
     relative_error: float = DEFAULT_RELATIVE_ERROR,
     latest_only: bool = False,
-) -> list[str]:
+) -> Refreshed:
     """One incremental refresh: declare, land, load, silver, dimensions, fact.
 
-    Returns the lookups that are missing; while there are any, months land but no
-    table changes.
+    Silver trips and the three lookups with their dimensions run side by side; the fact
+    waits for all of them.  Returns what landed, which lookups are missing (while there
+    are any, months land but no table changes) and how many facts are new.
     """
-    missing = source_to_bronze(lake, sources)
-    if missing:
-        return missing
-    refresh_silver_trips(lake, relative_error, latest_only)
-    for kind in LOOKUPS:
+    found = source_to_bronze(lake, sources)
+    if found.missing_lookups:
+        return found
+
+    def lookup(kind: str) -> None:
         refresh_silver_lookup(lake, kind)
-    for kind in LOOKUPS:
         refresh_dimension(lake, kind)
-    refresh_fact(lake, latest_only)
-    return []
+
+    together(partial(refresh_silver_trips, lake, relative_error, latest_only), *[partial(lookup, kind) for kind in LOOKUPS])
+    found.facts_added = refresh_fact(lake, latest_only)
+    return found
 
 
 def table_counts(lake: Lake) -> DataFrame:

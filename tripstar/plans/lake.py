@@ -1,13 +1,16 @@
 """Parquet table storage for the bronze, silver and gold layers.
 
-Tables live under one root, ``<root>/<layer>/<table>``.  Bronze and silver
-are append-only and carry ``batch_id`` as their first partition level, so a
-batch is one folder that a replay overwrites whole and a change read prunes
-to.  A dimension is written whole to a new ``version=N`` folder, which becomes
-current when a marker names it, so a failed write leaves the old version in
-place.  The fact and its key index are replaced per affected partition: the new
-content of both is staged under ``<root>/_staging`` and named in a journal before
-either is touched, and ``recover`` finishes what a stopped job left half done.
+Tables live under one root, ``<root>/<layer>/<table>``.  Large tables are written with
+Spark's dynamic partition overwrite, which stages the new files of whole partitions and
+swaps them in when its job commits, so a failed job leaves the old rows in place.
+
+* Bronze and silver are append-only and carry ``batch_id`` as their first partition
+  level, so a replay overwrites a batch and a change read prunes to new ones.
+* Dimensions and the control table are small.  Each write adds a whole ``snapshot``
+  folder; the newest one that Spark finished is the table, and older ones tell what
+  changed.
+* Silver trips and the fact are merge targets.  They are bucketed by their key and
+  declared in Spark's catalog, so that a merge shuffles new rows only.
 
 Each flow records the last batch it finished as a marker file under
 ``<root>/_progress/<flow>/``, written only after the flow's table write.
@@ -15,8 +18,8 @@ Each flow records the last batch it finished as a marker file under
 
 from __future__ import annotations
 
-import json
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +32,11 @@ from tripstar.plans.fs import FileSystem
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's schema, partition columns and whether it has batch folders."""
+    """A table's schema, partition columns, whether it has batch folders, and the key of a merge target."""
     schema: T.StructType
     partitions: tuple[str, ...] = ()
     batched: bool = False  # batch_id folders (append-only layers)
+    key: str | None = None  # merged on this column, and bucketed by it
 
 
 TABLES: dict[str, TableSpec] = {
@@ -43,20 +47,13 @@ TABLES: dict[str, TableSpec] = {
     "silver.type": TableSpec(S.SILVER_TYPE, batched=True),
     "silver.zone": TableSpec(S.SILVER_ZONE, batched=True),
     "silver.payment": TableSpec(S.SILVER_PAYMENT, batched=True),
-    "silver.green_trip": TableSpec(S.SILVER_TRIP, ("year", "month"), batched=True),
+    "silver.green_trip": TableSpec(S.SILVER_TRIP, ("year", "month"), batched=True, key="deterministic_hash_key"),
     "gold.dim_payment": TableSpec(S.DIM_PAYMENT),
     "gold.dim_type": TableSpec(S.DIM_TYPE),
     "gold.dim_zone": TableSpec(S.DIM_ZONE),
-    "gold.fact_trips": TableSpec(S.FACT_TRIPS, ("year", "month")),
+    "gold.fact_trips": TableSpec(S.FACT_TRIPS, ("year", "month"), key="trip_id"),
 }
 
-# Key indexes kept beside the merge targets (see schemas).
-KEY_INDEXES: dict[str, TableSpec] = {
-    "silver.trip_keys": TableSpec(S.SILVER_TRIP_KEYS, ("pickup_month",), batched=True),
-    "gold.fact_keys": TableSpec(S.FACT_KEYS, ("pickup_month",)),
-}
-SPECS: dict[str, TableSpec] = {**TABLES, **KEY_INDEXES}
-
 # Landing layout under the root: trip months and the three lookup folders.
 LANDING_TRIPS = "landing/trips"
 LANDING_LOOKUPS = {
@@ -77,12 +74,19 @@ def instant(micros: int):
 
 
 class Lake:
-    """The tables of one lake root: paths, reads, staged writes and progress."""
+    """The tables of one lake root: paths, reads, writes and progress.
+
+    ``buckets`` is the number of files that each partition of a merge target has, and
+    must stay the same for the life of a lake; choose it so that files of the largest
+    partition reach some hundred MB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark = spark
         self.fs = FileSystem(spark)
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._catalogued: dict[str, str] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -105,14 +109,14 @@ class Lake:
     # -- declaration and reads -------------------------------------------------
     def declare(self) -> None:
         """Create every table folder with its schema, if missing (idempotent)."""
-        for name, spec in SPECS.items():
+        for name, spec in TABLES.items():
             marker = f"{self.path(name)}/_schema.json"
             if not self.fs.exists(marker):
                 self.fs.touch(marker, spec.schema.json())
 
     def read_schema(self, name: str) -> T.StructType:
         """The schema a table reads with (batch_id added for batched tables)."""
-        spec = SPECS[name]
+        spec = TABLES[name]
         fields = list(spec.schema.fields)
         if spec.batched:
             fields = fields + list(S.BATCH.fields)
@@ -125,13 +129,49 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         """Current rows of a table; a missing or empty table reads as empty."""
         schema = self.read_schema(name)
-        spec = SPECS[name]
-        folder = self.path(name) if spec.batched or spec.partitions else self.current(self.path(name))
-        if folder is None or not self.has_data(name):
+        spec = TABLES[name]
+        if not spec.batched and not spec.partitions:
+            return self.snapshot(self.path(name), schema)
+        if not self.has_data(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(folder)
+        df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[f.name for f in schema.fields])
 
+    def snapshots(self, folder: str) -> list[int]:
+        """Numbers of the finished snapshots below a folder, the newest last."""
+        return [n for n in self._snapshot_numbers(folder) if self.fs.exists(f"{folder}/snapshot={n}/_SUCCESS")]
+
+    def _snapshot_numbers(self, folder: str) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in self.fs.list_names(folder) if n.startswith("snapshot="))
+
+    def snapshot(self, folder: str, schema: T.StructType, number: int | None = None) -> DataFrame:
+        """The newest snapshot below a folder, or the one of a number; empty if there is none."""
+        kept = self.snapshots(folder) if number is None else [number]
+        if not kept:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{folder}/snapshot={kept[-1]}")
+
+    def merge_target(self, name: str) -> DataFrame:
+        """A table with a key as Spark's catalog knows it: joins on the key don't shuffle its rows."""
+        return self.spark.table(self._catalog_name(name))
+
+    def _catalog_name(self, name: str) -> str:
+        if name not in self._catalogued:
+            spec, root = TABLES[name], self.fs.qualify(self.root)
+            table = f"{name.replace('.', '_')}_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.read_schema(name))
+            folders = ", ".join((*["batch_id"] * spec.batched, *spec.partitions))
+            location = self.path(name).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"PARTITIONED BY ({folders}) CLUSTERED BY ({spec.key}) SORTED BY ({spec.key}) INTO {self.buckets} BUCKETS "
+                f"LOCATION '{location}'"
+            )
+            if self.has_data(name):
+                self.spark.catalog.recoverPartitions(table)
+            self._catalogued[name] = table
+        return self._catalogued[name]
+
     def batches(self, name: str) -> list[int]:
         """Batch ids present in a batched table, from its folder names."""
         out = []
@@ -151,115 +191,83 @@ class Lake:
         """Record a flow's last finished batch; called only after its writes."""
         self.fs.touch(f"{self.root}/_progress/{flow}/batch={batch_id}", str(now_micros()))
 
-    # -- surrogate key high-water marks ------------------------------------------
-    def key_high_water(self, name: str) -> int | None:
-        """Largest surrogate key ever handed out for a table, None if never recorded."""
-        names = self.fs.list_names(f"{self.root}/_sequence/{name}")
-        marks = [int(n.split("=", 1)[1]) for n in names if n.startswith("max=")]
-        return max(marks) if marks else None
-
-    def record_key_high_water(self, name: str, value: int) -> None:
-        """Record a key high-water mark; written before the keys are published."""
-        self.fs.touch(f"{self.root}/_sequence/{name}/max={value}")
-
     # -- writes ------------------------------------------------------------------
-    def write_batches(self, name: str, df: DataFrame) -> None:
+    def write_batches(self, name: str, df: DataFrame, batches: list[int] | None = None) -> None:
         """Publish rows of one or more batches into a batched table.
 
-        Rows are written once, with dynamic partition overwrite, which replaces
-        exactly the (batch_id, ...) partitions present when the job commits.  ``df``
-        may read other batches of the table.
+        Rows are written once and replace the (batch_id, ...) partitions that they have.
+        ``df`` may read other batches of the table.  Of the ``batches`` named, nothing
+        stays that a stopped run wrote, also in partitions which ``df`` lacks.
         """
+        if TABLES[name].key:
+            for place in self._partitions(name) if batches else []:
+                if place["batch_id"] in batches:
+                    self.empty_partition(name, place)
+            self.publish(name, df.repartition(self.buckets, TABLES[name].key))
+            return
         cols = [f.name for f in self.read_schema(name).fields]
-        self._publish_partitions(name, self.checked(name, df.select(*cols)), ("batch_id", *SPECS[name].partitions))
+        self._overwrite(self.path(name), self.checked(name, df.select(*cols)), ("batch_id", *TABLES[name].partitions))
+        self.declare_one(name)
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the complete content of the partitions that they have in a merge target.
+
+        They may be made from the table itself.  Rows dealt by the key, as joins with
+        ``merge_target`` leave them, give one file for each bucket.
+        """
+        table = self._catalog_name(name)
+        self.checked(name, rows).select(*self.spark.table(table).columns).write.insertInto(table, overwrite=True)
+        self.declare_one(name)
+
+    def _partitions(self, name: str) -> list[dict[str, int]]:
+        shown = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(name)}").collect()
+        return [{k: int(v) for k, v in (x.split("=") for x in r[0].split("/"))} for r in shown]
+
+    def empty_partition(self, name: str, place: dict[str, int]) -> None:
+        """Leave no row in one partition of a merge target, whose column values are all given."""
+        table = self._catalog_name(name)
+        empty = self.spark.table(table).where("false").drop(*place)
+        nothing = self.spark.createDataFrame([], empty.schema)
+        where = ", ".join(f"{c} = {v}" for c, v in place.items())
+        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT * FROM {{nothing}}", nothing=nothing)
+
+    def largest_key(self, name: str, column: str) -> int:
+        """The largest value of a whole-number column, 0 for an empty table.
+
+        A session of its own lets Spark answer from the Parquet footers, without reading rows.
+        """
+        if not self.has_data(name):
+            return 0
+        footers = self.spark.newSession()
+        footers.conf.set("spark.sql.sources.useV1SourceList", "")
+        footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return footers.read.schema(self.read_schema(name)).parquet(self.path(name)).agg(F.max(column)).head()[0] or 0
 
     def checked(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with an error for every NULL in a column that the table declares NOT NULL."""
-        for field in SPECS[name].schema.fields:
+        for field in TABLES[name].schema.fields:
             if not field.nullable:
                 stop = F.raise_error(F.lit(f"{name}: NULL {field.name}")).cast(field.dataType)
                 df = df.withColumn(field.name, F.coalesce(F.col(field.name), stop))
         return df
 
-    def current(self, folder: str) -> str | None:
-        """The current version below a folder of versions, None if there is none."""
-        marks = [int(n.split("=", 1)[1]) for n in self.fs.list_names(f"{folder}/_current")]
-        return f"{folder}/version={max(marks)}" if marks else None
-
-    def write_version(self, folder: str, df: DataFrame) -> None:
-        """Write ``df`` as a new version below a folder and then make it the current one."""
-        names = self.fs.list_names(folder)
-        number = 1 + max([int(n.split("=", 1)[1]) for n in names if n.startswith("version=")], default=0)
-        df.write.parquet(f"{folder}/version={number}")
-        self.fs.touch(f"{folder}/_current/version={number}")
+    def write_snapshot(self, folder: str, df: DataFrame) -> None:
+        """Write ``df`` as a new snapshot below a folder; earlier ones stay until storage rules remove them."""
+        number = max(self._snapshot_numbers(folder), default=0) + 1
+        df.write.parquet(f"{folder}/snapshot={number}")
 
     def write_whole(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with ``df``; earlier versions stay until storage rules remove them."""
-        cols = [f.name for f in SPECS[name].schema.fields]
-        self.write_version(self.path(name), self.checked(name, df.select(*cols)))
+        """Replace a whole small table with ``df``, which may be made from the table itself."""
+        cols = [f.name for f in TABLES[name].schema.fields]
+        self.write_snapshot(self.path(name), self.checked(name, df.select(*cols)))
         self.declare_one(name)
 
     def declare_one(self, name: str) -> None:
         """Declare one table if it is not declared yet."""
         marker = f"{self.path(name)}/_schema.json"
         if not self.fs.exists(marker):
-            self.fs.touch(marker, SPECS[name].schema.json())
-
-    def replace_partitions(self, changes: list[tuple[str, DataFrame, list[tuple]]]) -> None:
-        """Make each frame the complete content of its table's affected partitions.
+            self.fs.touch(marker, TABLES[name].schema.json())
 
-        ``changes`` holds (table, content, affected partition values in the table's
-        partition column order).  All contents are staged and entered in the journal
-        before the first table changes, so either none or, after ``recover``, all of
-        them take effect.
-        """
-        steps = []
-        for name, df, affected in changes:
-            staged = self.staging(name)
-            self.checked(name, df.select(*S.columns(SPECS[name].schema))).write.parquet(staged)
-            steps.append([name, staged, [list(values) for values in affected]])
-        self.fs.touch(self._journal, json.dumps(steps))
-        self._publish(steps)
-        for _, staged, _ in steps:
-            self.fs.delete_own(staged)
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.root}/_journal/replace.json"
-
-    def recover(self) -> None:
-        """Finish the replacement of partitions that a stopped job had begun, if any."""
-        if self.fs.exists(self._journal):
-            text = "".join(r[0] for r in self.spark.read.text(self._journal, wholetext=True).collect())
-            self._publish(json.loads(text or "[]"))
-
-    def _publish(self, steps: list[list]) -> None:
-        """Move staged contents into their tables; repeating it changes nothing.
-
-        An affected partition without rows is overwritten with an empty file, so no
-        stale copy of a moved row survives there.
-        """
-        for name, staged, affected in steps:
-            spec = SPECS[name]
-            parts = list(spec.partitions)
-            content = self.spark.read.parquet(staged).select(*parts).distinct()
-            present = {tuple(r) for r in content.collect()}
-            self._publish_partitions(name, self.spark.read.parquet(staged), spec.partitions)
-            data_fields = [f for f in spec.schema.fields if f.name not in spec.partitions]
-            empty = self.spark.createDataFrame([], T.StructType(data_fields))
-            for values in affected:
-                if tuple(values) not in present:
-                    folder = "/".join(f"{c}={v}" for c, v in zip(parts, values))
-                    empty.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
-        if steps:
-            self.fs.touch(self._journal, "[]")
-
-    def _publish_partitions(self, name: str, rows: DataFrame, partitions) -> None:
-        (
-            rows.hint("rebalance", *partitions)
-            .write.partitionBy(*partitions)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
-        self.declare_one(name)
+    def _overwrite(self, folder: str, rows: DataFrame, partitions: tuple[str, ...]) -> None:
+        writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder)

@@ -136,14 +136,6 @@ FACT_TRIPS = _schema(
     ("month", I),
 )
 
-# Key indexes: narrow copies of the merge keys, partitioned by pickup month
-# (yyyymm), which a content key fixes; a merge reads only the months its new
-# rows fall in instead of every key ever stored.
-SILVER_TRIP_KEYS = _schema(("deterministic_hash_key", S), ("pickup_month", I))
-FACT_KEYS = _schema(
-    ("trip_id", S), ("trip_sk", L), ("year", I), ("month", I), ("pickup_month", I)
-)
-
 CONTROL = _schema(("year", S), ("month", S), ("enabled", B))
 
 
