@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+
+import pytest
 
 from tests.llm.conftest import words
 from tripstar.llm import boilerplate, licenses
@@ -71,3 +74,39 @@ def test_changed_license_texts_are_found_and_scattered_words_are_not(spark):
     assert [(s["label"], s["start"], s["words"], s["score"]) for s in found[0]] == [("mit", 30, 16, 1.0)]
     assert [s["label"] for s in found[1]] == ["mit"] and found[1][0]["score"] < 1
     assert not found[2] and not found[3]
+
+
+def plain_cleaning(rows: list[tuple], ratio: float = 0.05) -> dict[int, str | None]:
+    """Lines dropped by counting pages one by one; near copies count as one page."""
+    strip = lambda line: line.strip(" \t\x0b\x0c\r")
+    out = {}
+    for site in {r[2] for r in rows}:
+        texts = {t for _, t, s in rows if s == site and t is not None}
+        pages = {t: {strip(x) for x in t.split("\n")} - {""} for t in texts}
+        pages = {t: lines for t, lines in pages.items() if lines}
+        holding = Counter(x for lines in pages.values() for x in lines)
+        frame = {x for x, n in holding.items() if n >= boilerplate.FRAME_PAGES and 2 * n > len(pages)}
+        unit = {}
+        for t, lines in pages.items():
+            common = {x for x in lines - frame if holding[x] > 1}
+            size = lambda some: sum(map(len, some))
+            copy = 2 * size(common) > size(lines - frame)
+            unit[t] = min(x for x in common if holding[x] == max(holding[y] for y in common)) if copy else t
+        bad = {x for x in holding if (n := len({unit[t] for t in pages if x in pages[t]})) > 1 and n > ratio * len(set(unit.values()))}
+        for i, t, s in rows:
+            if s == site:
+                out[i] = t and "\n".join(x for x in t.split("\n") if strip(x) not in bad | frame)
+    return out
+
+
+@pytest.mark.parametrize("size", [2, 3, 20, 200])
+def test_near_copies_keep_their_text_at_every_size_of_a_site(spark, size):
+    article = "\r\n\r\n".join(words(30, 900 + i) for i in range(6))
+    rows = [(i, f"Menu\r\n{words(40, i)}\r\n \t\r\n{words(20, 5000 + i)}\nAbout us", "site") for i in range(max(0, size - 2))]
+    rows += [(1000 + i, f"Menu\r\n{article}\r\nversion {i}", "site") for i in range(2)]
+    rows += [(2000, rows[-1][1], "site"), (2001, None, "site"), (2002, "\r\n \n", "site"), (2003, article, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in boilerplate.drop_repeated_lines(docs).collect()}
+    assert found == plain_cleaning(rows)
+    assert all(found[1000 + i].endswith(f"{article}\r\nversion {i}") for i in range(2))
+    assert size < 3 or "Menu" not in "".join(t or "" for t in found.values())
