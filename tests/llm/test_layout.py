@@ -127,3 +127,12 @@ def test_mixing_places_every_row_once(odd_docs, odd_rows, no_docs):
     start = Counter(r["source"] for r in sorted(found, key=lambda r: r["position"])[:12])
     assert start["s0"] >= start["s1"]
     assert mixing.mix(no_docs).count() == 0
+
+
+def test_extra_columns_of_any_name_survive(spark):
+    names = ["_source", "_block", "_start", "_part", "_turn", "_shift", "_row", "_group", "_number", "part", "turn", "shift", "row", "source_key"]
+    fields = ", ".join(f"{n} int" for n in names)
+    rows = [(i, f"s{i % 2}", 0, 1 + i, *range(i, i + len(names))) for i in range(40)]
+    table = spark.createDataFrame(rows, f"doc_id long, source string, piece int, length long, {fields}")
+    for out in (mixing.mix(table), packing.pack(table, 64)):
+        assert sorted(map(tuple, out.select(*table.columns).collect())) == rows

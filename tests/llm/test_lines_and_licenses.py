@@ -56,6 +56,7 @@ def test_phrases_are_found_at_every_place(spark, odd_rows, no_docs):
     texts = [t for _, t, *_ in odd_rows] + [
         "CC-BY cc by, CC BY", "all rights, all rights reserved all rights reserved", "General\nPublic License. ccby",
         "xcc by cc byé cc É by", "reserved all rights", "GNU Lesser General Public License",
+        *(f"x all rights reserved.{end}" for end in ("\x85", "\u2028", "\u2029", "\n", "\r\n", "")), "\u212a cc by", "cc",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in licenses.scan(docs).collect():
@@ -110,3 +111,23 @@ def test_near_copies_keep_their_text_at_every_size_of_a_site(spark, size):
     assert found == plain_cleaning(rows)
     assert all(found[1000 + i].endswith(f"{article}\r\nversion {i}") for i in range(2))
     assert size < 3 or "Menu" not in "".join(t or "" for t in found.values())
+
+
+def test_a_later_paragraph_of_a_license_is_enough(spark):
+    later = {
+        "mit": "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.",
+        "bsd": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "apache": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        "gpl": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    }
+    docs = spark.createDataFrame([(k, f"{words(9, 1)} {t} {words(9, 2)}") for k, t in enumerate(later.values())], "doc_id long, text string")
+    found = {r["doc_id"]: {s["label"] for s in r["spans"]} for r in licenses.scan(docs).collect()}
+    assert found == {k: {label} for k, label in enumerate(later)}
+
+
+def test_the_license_job_reports_places_and_labels(spark, tmp_path):
+    texts = ["CC BY. All rights reserved; cc by", None, "GNU Lesser General Public License", "CC BY. All rights reserved; cc by"]
+    spark.createDataFrame([(i % 3, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(map(tuple, licenses.document_licenses(spark, str(tmp_path)).collect()), key=str)
+    copy = (0, 7, 3, 0, 5, "cc-by,reserved", "cc-by,reserved", 1.0)
+    assert found == [copy, copy, (1, 0, 0, None, None, "", "", 0.0), (2, 5, 1, 2, 2, "gpl", "gpl,lgpl", 1.0)]

@@ -113,3 +113,16 @@ def test_trees_learn_the_form_of_blocked_urls(spark):
         rows.append((i, f"http://{host}/{path}"))
     found = urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
     assert np.mean([(r["verdict"] == "block") == bool(r["page_id"] % 2) for r in found]) > 0.95
+
+
+def test_forms_on_one_suffix_are_told_apart(spark):
+    pick = random.Random(8)
+    # made-up URLs: on each host numbers are blocked by a rule and words allowed; other paths have no rule
+    rules = [(f"{name}.org", path, verdict) for name in ("one", "two") for path, verdict in (("/n/", "block"), ("/w/", "allow"))]
+    rows = []
+    for i in range(1200):
+        numbers = i % 2
+        path = "".join(pick.choices("0123456789", k=30)) if numbers else words(4, i).replace(" ", "-")
+        rows.append((i, f"http://{pick.choice(['one', 'two'])}.org/{'x' if i % 3 == 0 else 'n' if numbers else 'w'}/{path}"))
+    found = urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(found) == 400 and np.mean([(r["verdict"] == "block") == bool(r["page_id"] % 2) for r in found]) > 0.95

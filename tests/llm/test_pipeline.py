@@ -46,3 +46,14 @@ def test_groups_of_pieces_number_their_sequences_one_after_another(spark):
     assert sorted({r["sequence_id"] for r in found}) == list(range(1 + found[-1]["sequence_id"]))
     first = [r["doc_id"] for r in found if r["offset"] == 0]
     assert first == sorted(first)
+
+
+def test_one_copy_of_a_shared_article_survives_line_and_near_duplicate_removal(spark):
+    article = "\n".join(words(60, 700 + i) for i in range(6))
+    rows = [(i, f"Menu\n{words(80, i)}", "en", "site", 0) for i in range(18)]
+    rows += [(100 + i, f"Menu\n{article}\nversion {i}", "en", "site", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()}
+    assert set(range(18)) < set(kept) and not any("Menu" in t for t in kept.values())
+    assert [t for i, t in kept.items() if i >= 100] == [f"{article}\nversion 0"]

@@ -55,13 +55,11 @@ def number_within(df: DataFrame, key: str, order: list[Column], spread: Column,
     by the sizes of the sub-groups before it.  ``order`` must order rows fully
     for the numbers to be repeatable, and ``key`` must not be null.
     """
-    dealt = df.withColumn("_part", F.pmod(spread, F.lit(buckets)).cast("int"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = dealt.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_size"))
-    shifts = shifts.select(key, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_shift"))
-    numbered = dealt.withColumn("_turn", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order)) - 1)
-    return (
-        numbered.join(shifts, [key, "_part"])
-        .withColumn(out, (F.col("_turn") + F.col("_shift")).cast("long"))
-        .drop("_part", "_turn", "_shift")
-    )
+    part, turn, shift, size = (free_name(c, df) for c in ("part", "turn_in_part", "shift", "part_size"))
+    dealt = df.withColumn(part, F.pmod(spread, F.lit(buckets)).cast("int"))
+    before = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = dealt.groupBy(key, part).agg(F.count(F.lit(1)).alias(size))
+    shifts = shifts.select(key, part, F.coalesce(F.sum(size).over(before), F.lit(0)).alias(shift))
+    numbered = dealt.withColumn(turn, F.row_number().over(Window.partitionBy(key, part).orderBy(*order)) - 1)
+    numbered = numbered.join(shifts, [key, part]).withColumn(out, (F.col(turn) + F.col(shift)).cast("long"))
+    return numbered.drop(part, turn, shift)

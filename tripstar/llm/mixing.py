@@ -74,17 +74,18 @@ def mix(
     blocks = {s: -(-n // rows) for s, n in counts.items()}
     weights = {s: weights.get(s, 1.0) for s in counts} if weights else {s: n**smoothing for s, n in blocks.items()}
     plan, at = [], 0
-    for s, block in interleave(blocks, weights):
-        plan.append((s, block, at))
-        at += min(rows, counts[s] - block * rows)
+    for s, b in interleave(blocks, weights):
+        plan.append((s, b, at))
+        at += min(rows, counts[s] - b * rows)
     frame = pd.DataFrame(plan, columns=["s", "b", "at"]).astype({"s": str, "b": "int64", "at": "int64"})
-    starts = F.broadcast(spark.createDataFrame(frame, "_source string, _block long, _start long"))
+    of, block, start = (free_name(c, docs) for c in ("planned_source", "planned_block", "block_start"))
+    starts = F.broadcast(spark.createDataFrame(frame, f"{of} string, {block} long, {start} long"))
     hashed = F.xxhash64(*[F.col(c) for c in docs.columns if not isinstance(docs.schema[c].dataType, MapType)])
     buckets = 1 + max(counts.values(), default=0) // _NUMBERED
     numbered = number_within(docs, key, [hashed], F.xxhash64(hashed), turn, buckets)
-    same = (F.col(key) == F.col("_source")) & (F.floor(F.col(turn) / rows) == F.col("_block"))
-    placed = numbered.join(starts, same).withColumn(place, F.col("_start") + F.col(turn) % rows)
-    return placed.drop(key, turn, "_source", "_block", "_start")
+    same = (F.col(key) == F.col(of)) & (F.floor(F.col(turn) / rows) == F.col(block))
+    placed = numbered.join(starts, same).withColumn(place, F.col(start) + F.col(turn) % rows)
+    return placed.drop(key, turn, of, block, start)
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source") -> DataFrame:

@@ -177,8 +177,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, group: int = GROUP) -> DataFra
     starts = placed.groupBy("_group").agg((F.max("_number") + 1).alias("_size"))
     starts = starts.select("_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     placed = placed.join(F.broadcast(starts), "_group")
-    placed = placed.select("_row", (F.col("_start") + F.col("_number")).alias("sequence_id"), "offset")
-    return kept.join(placed, kept[row] == placed["_row"]).drop(row, "_row")
+    placed = placed.select(F.col("_row").alias(row), (F.col("_start") + F.col("_number")).alias("sequence_id"), "offset")
+    return kept.join(placed, row).drop(row)
 
 
 def document_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

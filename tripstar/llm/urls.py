@@ -25,6 +25,8 @@ RULES = [
 ]
 #: URLs that the trees are fitted on, at most.
 MAX_URLS = 20_000
+#: Parts that labelled URLs are dealt into for statistics of their suffixes.
+_FOLDS = 5
 FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "suffix_share", "suffix_count"]
 
 
@@ -77,12 +79,19 @@ def judge(
     rows = rows.withColumns(lexical_features("url", F.col("host"), F.col("path")))
     rows = staged(rows.withColumn("suffix", F.substring_index("host", ".", -2)), "url-features")
 
-    suffixes = rows.groupBy("suffix").agg(F.count("label").alias("known"), F.sum("label").alias("blocked"))
+    # a labelled URL sees the labels of its suffix in the other folds only, or the trees would learn its own label
+    fold = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
+    of_fold = lambda k: F.struct(F.count(F.when(fold == k, F.col("label"))).alias("known"), F.sum(F.when(fold == k, F.col("label"))).alias("blocked"))
+    suffixes = rows.groupBy("suffix").agg(
+        F.count("label").alias("all_known"), F.sum("label").alias("all_blocked"), F.array(*map(of_fold, range(_FOLDS))).alias("folds")
+    )
     known, blocked = rows.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).head()
     usual = blocked / max(known, 1)
-    share = (F.coalesce("blocked", F.lit(0.0)) + 20 * usual) / (F.col("known") + 20)
-    suffixes = suffixes.select("suffix", share.alias("suffix_share"), F.log1p("known").alias("suffix_count"))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix"))
+    rows = rows.join(suffixes, "suffix").withColumn("own", F.when(F.col("label").isNotNull(), F.get("folds", fold)))
+    others = F.col("all_known") - F.coalesce("own.known", F.lit(0))
+    other_blocked = F.coalesce("all_blocked", F.lit(0.0)) - F.coalesce("own.blocked", F.lit(0.0))
+    rows = rows.withColumns({"suffix_share": (other_blocked + 20 * usual) / (others + 20), "suffix_count": F.log1p(others)})
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     if 0 < blocked < known:
         sample = rows.where("label is not null").select("url", "label", "features")
         sample = sample.orderBy(F.xxhash64("url"), "url").limit(max_urls).select("label", "features")
