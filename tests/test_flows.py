@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tripstar import schemas as S
+from tripstar.operators import reports
 from tripstar.plans import flows
 from tripstar.plans.jobs import (
     checkpointed,
@@ -183,3 +184,45 @@ def test_catch_up_equals_one_batch_per_run(spark):
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert set(together.batches("silver.green_trip")) == {1, 2, 3}
+
+
+def recounted(lake: Lake) -> set[tuple]:
+    """The answers counted from every stored fact."""
+    fact, payments, zones = (lake.read(f"gold.{name}") for name in ("fact_trips", "dim_payment", "dim_zone"))
+    out = {("monthly_avg_distance", None, *r[:3], round(r[3], 9), None) for r in reports.monthly_avg_distance(fact).collect()}
+    for r in reports.payment_preference(fact, payments).collect():
+        out.add(("payment_preference", r[0], None, None, r[1], r[1], r[2]))
+    for name, df in (("payment_fare_revenue", reports.payment_fare_revenue(fact, payments)), ("borough_revenue", reports.borough_revenue(fact, zones))):
+        out |= {(name, r[0], None, None, r[1], round(r[2], 9), r[3]) for r in df.collect()}
+    return out
+
+
+def test_stored_answers_follow_new_months_and_moved_trips(runs):
+    lake = runs["lake"]
+    stored = lambda: {(*r[:5], round(r["value"], 9), r["place"]) for r in flows.stored_answers(lake).collect()}
+    assert stored() == recounted(lake)
+    fact = checkpointed(lake.read("gold.fact_trips"))
+    moved = fact.where("year = 2024 and month = 11").drop("trip_sk").withColumn("month", F.lit(12))
+    changed = flows.upsert_fact(lake, moved)
+    assert changed == {(2024, 11): 0, (2024, 12): 0}
+    flows.renew_answers(lake)  # finds both months by their number of facts
+    assert stored() == recounted(lake) and not any(r[2:4] == (2024, 11) for r in stored())
+    back = fact.where("year = 2024 and month = 11").drop("trip_sk")
+    flows.renew_answers(lake, flows.upsert_fact(lake, back.withColumn("fare_amount", F.col("fare_amount") + 1)))
+    assert stored() == recounted(lake)
+
+
+def test_a_refresh_reports_months_without_a_file(runs):
+    again = flows.refresh(runs["lake"], flows.Sources(runs["t"].trips, runs["t"].zones, runs["t"].payments, runs["t"].types))
+    assert again.months.missing == [("2025", "01"), ("2025", "02")] and not again.missing_lookups and not again.facts_added
+
+
+def test_independent_flows_all_end_before_a_failure_is_raised():
+    done = []
+
+    def fail() -> None:
+        raise Stop
+
+    with pytest.raises(Stop):
+        flows.together(fail, lambda: done.append(1), lambda: done.append(2))
+    assert sorted(done) == [1, 2]

@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 from tripstar import schemas as S
 from tripstar.functions.lookups import normalize_zone
+from tripstar.functions.money import exact_sum
 from tripstar.functions.time import in_months
 from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
+from tripstar.operators.changes import row_changes
 from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import assign_surrogate_keys, extend_key_map, number_in_blocks
 from tripstar.operators.merge import insert_only, upsert, upsert_whole
@@ -443,3 +445,19 @@ def test_month_ranges_cover_exactly_their_months(spark):
     inside = df.where(in_months(F.col("t"), [202405, 202402, 202401])).select(F.date_format("t", "yyyyMM")).collect()
     assert sorted(r[0] for r in inside) == ["202401", "202402", "202405"]
     assert df.where(in_months(F.col("t"), [])).isEmpty() and df.where(in_months(F.col("t"), [999912])).count() == 1
+
+
+def test_row_changes_turn_one_version_into_the_other(spark):
+    fields = "k int, sk long, a string, b string"
+    old = [(1, 10, "x", None), (2, 20, "x", "y"), (3, 30, None, None), (4, 40, "x ", "y")]
+    new = [(1, 10, "x", None), (2, 20, "x", None), (4, 40, "x", "y"), (5, 50, None, None)]
+    frames = [spark.createDataFrame(v, fields) for v in (old, new)]
+    changes = {(r["k"], r["change_type"]): tuple(r[c] for c in ("k", "sk", "a", "b")) for r in row_changes(*frames, "k", ["a", "b"]).collect()}
+    before, after = "update_preimage", "update_postimage"
+    assert changes == {(2, before): old[1], (2, after): new[1], (3, "delete"): old[2], (4, before): old[3], (4, after): new[2], (5, "insert"): new[3]}
+    assert row_changes(frames[0], frames[0], "k", ["a", "b"]).isEmpty()
+
+
+def test_amounts_without_exact_cents_are_left_out_of_sums(spark):
+    df = spark.createDataFrame([(0.1,), (0.2,), (1e17,), (float("inf"),), (float("nan"),), (1e30,), (None,)], "v double")
+    assert df.select(exact_sum("v")).head()[0] == 1e17 + 0.3

@@ -113,7 +113,7 @@ def test_a_replayed_upsert_leaves_no_copy_of_a_moved_trip(spark, lake, monkeypat
         with pytest.raises(InterruptedError):
             flows.upsert_fact(lake, moved)
     else:
-        assert flows.upsert_fact(lake, moved) == {(2024, 12): 1} and len(done) == 2
+        assert flows.upsert_fact(lake, moved) == {(2024, 10): 0, (2024, 11): 0, (2024, 12): 1} and len(done) == 2
     monkeypatch.undo()
     flows.upsert_fact(lake, moved)
     found = sorted((r["trip_id"], r["month"]) for r in lake.read("gold.fact_trips").collect())

@@ -7,6 +7,8 @@ wanted folders instead of reading the table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,3 +43,24 @@ def newest_rows(df: DataFrame, newest: int | None, columns: Sequence[str] | None
     else:
         out = df.where(F.col("batch_id") == newest)
     return out.select(*columns) if columns else out
+
+
+def row_changes(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """What turns one version of a keyed table into another.
+
+    A member of one version only gives a row ``insert`` or ``delete``; one whose
+    ``values`` differ gives ``update_preimage`` with the old row and
+    ``update_postimage`` with the new one.  NULL equals only NULL.  Keys must be unique and
+    not NULL; columns are ``key``, ``change_type`` and the other columns of both.
+    """
+    others = [c for c in old.columns if c != key]
+    pack = lambda df, side: df.select(F.col(key), F.struct(*others).alias(side))
+    both = pack(old, "old").join(pack(new, "new"), on=key, how="full_outer")
+    equal = reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values])
+    change = lambda kind, side: F.struct(F.lit(kind).alias("change_type"), *[F.col(f"{side}.{c}").alias(c) for c in others])
+    found = (
+        F.when(F.col("old").isNull(), F.array(change("insert", "new")))
+        .when(F.col("new").isNull(), F.array(change("delete", "old")))
+        .when(~equal, F.array(change("update_preimage", "old"), change("update_postimage", "new")))
+    )
+    return both.select(key, F.inline(found))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.money import exact_avg, exact_sum
+from tripstar.functions.money import cents, exact_avg, exact_sum
 from tripstar.functions.time import utc_wall_clock
 from tripstar.operators.star import broadcast_if_small
 
@@ -206,3 +206,40 @@ def borough_flows(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
             exact_avg("trip_distance").alias("avg_distance"),
         )
     )
+
+
+def partial_totals(fact: DataFrame) -> DataFrame:
+    """Trips and exact sums by stored month, payment method and pickup zone.
+
+    A month has at most as many rows as there are pairs of method and zone, and the
+    rows of several months add up, so the business questions need no trip again.
+    """
+    return fact.groupBy("year", "month", "payment_type_sk", "pickup_zone_sk").agg(
+        F.count(F.lit(1)).alias("trips"),
+        cents("fare_amount").alias("fares"),
+        cents("total_amount").alias("totals"),
+        cents("trip_distance").alias("kilometres"),
+    )
+
+
+def business_answers(totals: DataFrame, dim_payment: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """The four business questions from ``partial_totals``, one row for each label or month.
+
+    Returns ``question``, ``label``, ``year``, ``month``, ``trips``, ``value`` and
+    ``place``; the answers equal those of the reports of the same names over the fact.
+    """
+    trips, none = F.sum("trips").alias("trips"), F.lit(None).cast("int")
+    money = lambda c: F.sum(c).cast("double")
+    paid = _with_payment(totals, dim_payment).groupBy(F.col("payment_type").alias("label"))
+    zones = _with_zone(totals, dim_zone, "pickup").groupBy(F.col("borough").alias("label"))
+    ranked = {
+        "payment_preference": paid.agg(trips, F.sum("trips").cast("double").alias("value")),
+        "payment_fare_revenue": paid.agg(trips, money("fares").alias("value")),
+        "borough_revenue": zones.agg(trips, money("totals").alias("value")),
+    }
+    out = totals.groupBy("year", "month").agg(trips, (money("kilometres") / F.sum("trips")).alias("value"))
+    out = out.select(F.lit("monthly_avg_distance").alias("question"), F.lit(None).cast("string").alias("label"), "year", "month", "trips", "value", none.alias("place"))
+    for question, df in ranked.items():
+        row = [F.lit(question).alias("question"), "label", none.alias("year"), none.alias("month"), "trips", "value", _place("value", "label").alias("place")]
+        out = out.unionByName(df.select(*row))
+    return out

@@ -28,6 +28,7 @@ from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import number_in_blocks
 from tripstar.operators.merge import new_rows, upsert
 from tripstar.operators.quantiles import chained_fence_filter
+from tripstar.operators.reports import business_answers, partial_totals
 from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, instant, now_micros
 from tripstar.session import reliable_checkpoint
@@ -381,7 +382,7 @@ def upsert_fact(lake: Lake, source: DataFrame) -> dict[tuple[int, int], int]:
 
     Matched trips take every new value, keep their trip_sk and may move to
     another (year, month) partition; new trips get keys above the largest one in use.
-    Returns the number of new trips by the (year, month) that they are stored under.
+    Returns the number of new trips for every (year, month) that gained, lost or changed rows.
 
     The source is staged once with its keys, and one partition overwrite publishes it
     together with the other rows of every partition that gains, loses or changes rows.
@@ -414,7 +415,7 @@ def upsert_fact(lake: Lake, source: DataFrame) -> dict[tuple[int, int], int]:
         for year, month in left:
             lake.empty_partition(flow, {"year": year, "month": month})
     lake.fs.delete_own(staged)
-    return {(r["year"], r["month"]): r["added"] for r in found if r["added"]}
+    return dict.fromkeys(before, 0) | {(r["year"], r["month"]): r["added"] for r in found}
 
 
 def refresh_fact(lake: Lake, latest_only: bool = False) -> dict[tuple[int, int], int]:
@@ -481,6 +482,41 @@ def repair_fact_keys(lake: Lake) -> DataFrame:
     return repaired.select("trip_id", "role", "code", "member_sk", "label")
 
 
+# -- answers ---------------------------------------------------------------------------
+
+
+def _stored_result(lake: Lake, name: str, like: DataFrame) -> DataFrame:
+    return lake.snapshot(lake.path(name), like.schema)
+
+
+def renew_answers(lake: Lake, changed: Iterable[tuple[int, int]] = ()) -> None:
+    """Bring the stored answers to the business questions up to the fact and its dimensions.
+
+    Sums are kept by month.  Only months named in ``changed``, and those whose number of
+    facts differs from the stored one, are added up again from the fact.
+    """
+    fact = lake.read("gold.fact_trips")
+    sums = partial_totals(fact)
+    kept = _stored_result(lake, "gold.monthly_totals", sums)
+    now = fact.groupBy("year", "month").agg(F.count(F.lit(1)).alias("facts"))
+    then = kept.groupBy("year", "month").agg(F.sum("trips").alias("counted"))
+    differ = now.join(then, on=["year", "month"], how="full_outer").where("not facts <=> counted")
+    stale = {(r["year"], r["month"]) for r in differ.select("year", "month").collect()} | set(changed)
+    if stale:
+        fresh = partial_totals(fact.where(_in_partitions(stale)))
+        lake.write_snapshot(lake.path("gold.monthly_totals"), kept.where(~_in_partitions(stale)).unionByName(fresh).coalesce(1))
+        kept = _stored_result(lake, "gold.monthly_totals", sums)
+    answers = business_answers(kept, lake.read("gold.dim_payment"), lake.read("gold.dim_zone"))
+    rows = answers.collect()  # a row for each label and month
+    if sorted(map(str, rows)) != sorted(map(str, _stored_result(lake, "gold.answers", answers).collect())):
+        lake.write_snapshot(lake.path("gold.answers"), lake.spark.createDataFrame(rows, answers.schema).coalesce(1))
+
+
+def stored_answers(lake: Lake) -> DataFrame:
+    """The answers as the last refresh left them: question, label, year, month, trips, value and place."""
+    return lake.snapshot(lake.path("gold.answers"), S.ANSWERS)
+
+
 # -- everything ------------------------------------------------------------------------
 
 
@@ -493,7 +529,7 @@ def refresh(
     """One incremental refresh: declare, land, load, silver, dimensions, fact.
 
     Silver trips and the three lookups with their dimensions run side by side; the fact
-    waits for all of them.  Returns what landed, which lookups are missing (while there
+    waits for all of them, and the stored answers follow it.  Returns what landed, which lookups are missing (while there
     are any, months land but no table changes) and how many facts are new.
     """
     found = source_to_bronze(lake, sources)
@@ -506,6 +542,7 @@ def refresh(
 
     together(partial(refresh_silver_trips, lake, relative_error, latest_only), *[partial(lookup, kind) for kind in LOOKUPS])
     found.facts_added = refresh_fact(lake, latest_only)
+    renew_answers(lake, found.facts_added)
     return found
 
 

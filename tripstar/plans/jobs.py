@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions.lookups import normalize_payment, normalize_trip_type, normalize_zone
-from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid
+from tripstar.functions.trips import add_content_key, add_measures, cast_trips, keep_valid, measured_trips
 from tripstar.operators import diagnostics, reports
 from tripstar.operators.checks import star_checks
 from tripstar.operators.dedup import one_trip_per_key
@@ -33,8 +33,10 @@ from tripstar.plans.star_build import (
     FENCED_MEASURES,
     KEY,
     build_star,
+    chained_fences,
     checkpointed,
     fenced,
+    fenced_unwritten,
     measured,
     read_tables,
     Tables,
@@ -42,7 +44,7 @@ from tripstar.plans.star_build import (
     silver_lookups,
 )
 from tripstar.operators.star import resolve_keys
-from tripstar.session import work_dir
+from tripstar.session import spread, work_dir
 from tripstar.sources.control import mark_landed, pending_months as control_pending
 from tripstar.sources import landing
 
@@ -290,10 +292,11 @@ def flagship_fare_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Trips: measures, exact chained fences, one row per key.  Lookup: typed
     and trimmed, NULL codes dropped, the smallest label per code.  Nothing is
-    written besides the checkpoint of the measured trips.
+    written: the fences come from a cache of the three measures alone, and one
+    more pass over the raw trips applies them.
     """
     t = read_tables(spark, tables_dir)
-    one = one_trip_per_key(fenced(measured(t.trips)), KEY)
+    one = one_trip_per_key(fenced_unwritten(measured_trips(spread(t.trips))), KEY)
     labels = normalize_payment(t.payments).where(F.col("payment_type_id").isNotNull())
     labels = labels.groupBy("payment_type_id").agg(F.min("payment_type").alias("payment_type"))
     return reports.fare_revenue_by_label(one, labels)
@@ -325,6 +328,17 @@ def quality_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.quality_funnel(t.trips, m, fences)
 
 
+def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip record that the silver load drops (exact fences, all trips one batch), with the reasons.
+
+    The rejected records are kept in a table of their own, from which the result is read.
+    """
+    keyed = add_content_key(cast_trips(spread(read_tables(spark, tables_dir).trips), keep=("file_name",)))
+    bounds = chained_fences(add_measures(keep_valid(keyed)))
+    columns = ["file_name", *[c for c in keyed.columns if c != "file_name"]]
+    return checkpointed(diagnostics.rejected_trips(keyed.select(*columns), bounds))
+
+
 def duplicate_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content keys held by several landed records, with their copies, files and months."""
     trips = read_tables(spark, tables_dir).trips

@@ -69,6 +69,27 @@ def fenced(measured_df: DataFrame, relative_error: float = 0.0) -> DataFrame:
     return survivors
 
 
+def chained_fences(trips: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """Exact lower and upper fence of each chained pass, without writing anything.
+
+    The passes run over a cache of the three measures, 24 bytes a trip, which is given
+    back before this returns.  A pass that no trip reached has no bounds.
+    """
+    values = trips.select(*FENCED_MEASURES).persist()
+    try:
+        _, passes = chained_fence_filter(values, FENCED_MEASURES)
+    finally:
+        values.unpersist()
+    return {p.column: p.fences[0][-2:] if p.fences else (None, None) for p in passes}
+
+
+def fenced_unwritten(trips: DataFrame) -> DataFrame:
+    """``fenced`` for trips that haven't been written: the fences become plain filters of one more pass."""
+    for column, (low, high) in chained_fences(trips).items():
+        trips = trips.where((F.col(column) >= F.lit(low)) & (F.col(column) <= F.lit(high)))
+    return trips
+
+
 def first_file_rows(norm: DataFrame, code: str) -> DataFrame:
     """Insert-only loading of lookup files in name order: each code's first file wins.
 

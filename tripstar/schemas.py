@@ -136,6 +136,11 @@ FACT_TRIPS = _schema(
     ("month", I),
 )
 
+# Answers to the business questions, stored beside the gold tables.
+ANSWERS = _schema(
+    ("question", S), ("label", S), ("year", I), ("month", I), ("trips", L), ("value", D), ("place", I)
+)
+
 CONTROL = _schema(("year", S), ("month", S), ("enabled", B))
 
 
