@@ -373,7 +373,8 @@ def pickup_months(df: DataFrame) -> list[int]:
     return sorted(r["m"] for r in months if r["m"] is not None)
 
 
-def _in_partitions(places: Iterable[tuple[int, int]]) -> Column:
+def in_partitions(places: Iterable[tuple[int, int]]) -> Column:
+    """Whether a row is stored under one of the (year, month) places."""
     return reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in places], F.lit(False))
 
 
@@ -394,9 +395,8 @@ def upsert_fact(lake: Lake, source: DataFrame) -> dict[tuple[int, int], int]:
     known = stored.where(in_months(F.col("pickup_datetime"), pickup_months(source)))
     place = F.struct("year", "month")
     known = known.groupBy("trip_id").agg(F.min("trip_sk").alias("trip_sk"), F.collect_set(place).alias("places"))
-    numbered = number_in_blocks(
-        source.join(known, on="trip_id", how="left"), "trip_id", "trip_sk", lake.largest_key(flow, "trip_sk"), lake.buckets
-    )
+    joined = source.join(known, on="trip_id", how="left")
+    numbered = number_in_blocks(joined, "trip_id", "trip_sk", lake.last_trip_key(), lake.buckets)
     staged = lake.staging(flow)
     numbered.select(*S.columns(S.FACT_TRIPS), "places").write.parquet(staged)
     rows = lake.spark.read.schema(numbered.select(*S.columns(S.FACT_TRIPS), "places").schema).parquet(staged)
@@ -407,10 +407,10 @@ def upsert_fact(lake: Lake, source: DataFrame) -> dict[tuple[int, int], int]:
     now = {(r["year"], r["month"]) for r in found}
     before = {tuple(p) for r in found for p in r["before"]}
     if found:
-        others = stored.where(_in_partitions(now | before)).join(rows.select("trip_id"), on="trip_id", how="left_anti")
+        others = stored.where(in_partitions(now | before)).join(rows.select("trip_id"), on="trip_id", how="left_anti")
         left = before - now
         if left:
-            left -= {tuple(r) for r in others.where(_in_partitions(left)).select("year", "month").distinct().collect()}
+            left -= {tuple(r) for r in others.where(in_partitions(left)).select("year", "month").distinct().collect()}
         lake.publish(flow, others.unionByName(rows.drop("places")))
         for year, month in left:
             lake.empty_partition(flow, {"year": year, "month": month})
@@ -477,7 +477,7 @@ def repair_fact_keys(lake: Lake) -> DataFrame:
         new = repaired.groupBy("trip_id").agg(
             *[F.max(F.when(F.col("role") == role, F.col("member_sk"))).alias(f"new_{key}") for role, (key, *_) in FACT_ROLES.items()]
         )
-        content = fact.where(_in_partitions(affected)).join(new, on="trip_id", how="left")
+        content = fact.where(in_partitions(affected)).join(new, on="trip_id", how="left")
         lake.publish(flow, content.withColumns({key: F.coalesce(key, f"new_{key}") for key in keys}))
     return repaired.select("trip_id", "role", "code", "member_sk", "label")
 
@@ -503,8 +503,8 @@ def renew_answers(lake: Lake, changed: Iterable[tuple[int, int]] = ()) -> None:
     differ = now.join(then, on=["year", "month"], how="full_outer").where("not facts <=> counted")
     stale = {(r["year"], r["month"]) for r in differ.select("year", "month").collect()} | set(changed)
     if stale:
-        fresh = partial_totals(fact.where(_in_partitions(stale)))
-        lake.write_snapshot(lake.path("gold.monthly_totals"), kept.where(~_in_partitions(stale)).unionByName(fresh).coalesce(1))
+        fresh = partial_totals(fact.where(in_partitions(stale)))
+        lake.write_snapshot(lake.path("gold.monthly_totals"), kept.where(~in_partitions(stale)).unionByName(fresh).coalesce(1))
         kept = _stored_result(lake, "gold.monthly_totals", sums)
     answers = business_answers(kept, lake.read("gold.dim_payment"), lake.read("gold.dim_zone"))
     rows = answers.collect()  # a row for each label and month

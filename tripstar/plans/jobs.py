@@ -27,7 +27,7 @@ from tripstar.operators.quantiles import (
     fence_rows,
     quantiles,
 )
-from tripstar.plans import flows
+from tripstar.plans import flows, restate
 from tripstar.plans.lake import TABLES, Lake, instant, now_micros
 from tripstar.plans.star_build import (
     FENCED_MEASURES,
@@ -497,6 +497,13 @@ def full_refresh_lake(spark: SparkSession, tables_dir: str, relative_error: floa
     return lake
 
 
+def rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of the fact when all history, first fenced as one batch, is rebuilt month by month."""
+    lake = _new_lake(spark, "lake")
+    flows.refresh(lake, _sources(read_tables(spark, tables_dir)), relative_error=0.0)
+    return restate.rebuild_from_bronze(lake)
+
+
 def silver_trips_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trips as one bronze batch into an empty silver table."""
     lake = _new_lake(spark, "lake")

@@ -54,6 +54,9 @@ TABLES: dict[str, TableSpec] = {
     "gold.fact_trips": TableSpec(S.FACT_TRIPS, ("year", "month"), key="trip_id"),
 }
 
+# Trips that were withdrawn from the fact, with the surrogate keys they had.
+WITHDRAWN = "gold.withdrawn_trips"
+
 # Landing layout under the root: trip months and the three lookup folders.
 LANDING_TRIPS = "landing/trips"
 LANDING_LOOKUPS = {
@@ -200,7 +203,7 @@ class Lake:
         stays that a stopped run wrote, also in partitions which ``df`` lacks.
         """
         if TABLES[name].key:
-            for place in self._partitions(name) if batches else []:
+            for place in self.partitions(name) if batches else []:
                 if place["batch_id"] in batches:
                     self.empty_partition(name, place)
             self.publish(name, df.repartition(self.buckets, TABLES[name].key))
@@ -219,7 +222,8 @@ class Lake:
         self.checked(name, rows).select(*self.spark.table(table).columns).write.insertInto(table, overwrite=True)
         self.declare_one(name)
 
-    def _partitions(self, name: str) -> list[dict[str, int]]:
+    def partitions(self, name: str) -> list[dict[str, int]]:
+        """Column values of every partition of a merge target."""
         shown = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(name)}").collect()
         return [{k: int(v) for k, v in (x.split("=") for x in r[0].split("/"))} for r in shown]
 
@@ -231,17 +235,21 @@ class Lake:
         where = ", ".join(f"{c} = {v}" for c, v in place.items())
         self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT * FROM {{nothing}}", nothing=nothing)
 
-    def largest_key(self, name: str, column: str) -> int:
-        """The largest value of a whole-number column, 0 for an empty table.
+    def last_trip_key(self) -> int:
+        """The largest surrogate key that a trip has or had, 0 if there was none.
 
-        A session of its own lets Spark answer from the Parquet footers, without reading rows.
+        A session of its own lets Spark answer from the Parquet footers, without reading
+        rows; that needs the columns in the order of the files.
         """
-        if not self.has_data(name):
-            return 0
         footers = self.spark.newSession()
         footers.conf.set("spark.sql.sources.useV1SourceList", "")
         footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        return footers.read.schema(self.read_schema(name)).parquet(self.path(name)).agg(F.max(column)).head()[0] or 0
+        last = 0
+        for name, schema in (("gold.fact_trips", S.FACT_TRIPS), (WITHDRAWN, S.WITHDRAWN_TRIPS)):
+            if self.has_data(name):
+                found = footers.read.schema(schema).parquet(self.path(name)).agg(F.max("trip_sk")).head()[0]
+                last = max(last, found or 0)
+        return last
 
     def checked(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with an error for every NULL in a column that the table declares NOT NULL."""

@@ -136,6 +136,9 @@ FACT_TRIPS = _schema(
     ("month", I),
 )
 
+# Trips that left the fact, with the keys and months they had there.
+WITHDRAWN_TRIPS = _schema(("trip_id", S), ("trip_sk", L), ("year", I), ("month", I))
+
 # Answers to the business questions, stored beside the gold tables.
 ANSWERS = _schema(
     ("question", S), ("label", S), ("year", I), ("month", I), ("trips", L), ("value", D), ("place", I)
