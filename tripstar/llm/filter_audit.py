@@ -109,10 +109,13 @@ def text_failures(text: Column) -> dict[str, Column]:
     stands between ASCII white space.
     """
     words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+    n, distinct, capitals, length = (
+        c.cast("long") for c in (F.size(words), F.size(F.array_distinct(words)), F.regexp_count(text, F.lit("[A-Z]")), F.length(text))
+    )
     return {
-        "A": F.size(words) < 100,
-        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
-        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text),
+        "A": n < 100,
+        "B": 100 * distinct < 80 * n,
+        "C": 100 * capitals > 10 * length,
         "D": text.rlike("[#$%&*|]"),
     }
 
