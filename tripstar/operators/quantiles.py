@@ -308,6 +308,29 @@ def _within(column: str, lo, hi):
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
+def keep_within(df: DataFrame, column: str, group_cols: Sequence[str], rows: list[tuple]) -> DataFrame:
+    """Rows whose ``column`` lies within the fences of their group.
+
+    ``rows`` start with the group's values and end with its lower and upper fence.
+    """
+    spark = _spark(df)
+    gfields = [f for f in df.schema.fields if f.name in group_cols]
+    gfields.sort(key=lambda f: list(group_cols).index(f.name))
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in gfields]
+        + [T.StructField("__lf", T.DoubleType()), T.StructField("__uf", T.DoubleType())]
+    )
+    table = spark.createDataFrame([(*r[: len(group_cols)], r[-2], r[-1]) for r in rows], schema)
+    if len(rows) <= _BROADCAST_GROUPS:
+        table = F.broadcast(table)
+    c = F.col(column)
+    return (
+        df.join(table, on=list(group_cols))
+        .where((c >= F.col("__lf")) & (c <= F.col("__uf")))
+        .select(*df.columns)
+    )
+
+
 def fence_filter(
     df: DataFrame,
     column: str,
@@ -328,23 +351,7 @@ def fence_filter(
         if lo is None:
             return df.where(F.lit(False)), rows
         return df.where(_within(column, lo, hi)), rows
-    spark = _spark(df)
-    gfields = [f for f in df.schema.fields if f.name in group_cols]
-    gfields.sort(key=lambda f: list(group_cols).index(f.name))
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in gfields]
-        + [T.StructField("__lf", T.DoubleType()), T.StructField("__uf", T.DoubleType())]
-    )
-    table = spark.createDataFrame([(*r[: len(group_cols)], r[-2], r[-1]) for r in rows], schema)
-    if len(rows) <= _BROADCAST_GROUPS:
-        table = F.broadcast(table)
-    c = F.col(column)
-    kept = (
-        df.join(table, on=list(group_cols))
-        .where((c >= F.col("__lf")) & (c <= F.col("__uf")))
-        .select(*df.columns)
-    )
-    return kept, rows
+    return keep_within(df, column, group_cols, rows), rows
 
 
 @dataclass

@@ -27,8 +27,9 @@ from tripstar.functions.trips import measured_trips
 from tripstar.operators.dedup import dedup_by_key, one_trip_per_key
 from tripstar.operators.keys import number_in_blocks
 from tripstar.operators.merge import new_rows, upsert
-from tripstar.operators.quantiles import chained_fence_filter
+from tripstar.operators.quantiles import chained_fence_filter, keep_within
 from tripstar.operators.reports import business_answers, partial_totals
+from tripstar.operators.sketches import sketched, with_fences
 from tripstar.operators.star import fact_rows, resolve_keys
 from tripstar.plans.lake import LANDING_LOOKUPS, LANDING_TRIPS, TABLES, Lake, instant, now_micros
 from tripstar.session import reliable_checkpoint
@@ -245,11 +246,26 @@ def pending_batches(lake: Lake, upstream: str, flow: str, latest_only: bool) ->
     return [b for b in present if b > done]
 
 
-def fence_batches(measured: DataFrame, relative_error: float) -> DataFrame:
-    """Chained distance, duration, speed fences, each batch by its own quartiles."""
-    survivors, _ = chained_fence_filter(
-        measured, FENCED_MEASURES, group_cols=("batch_id",), relative_error=relative_error
-    )
+def fence_batches(lake: Lake, measured: DataFrame, relative_error: float, batches: list[int]) -> DataFrame:
+    """Chained distance, duration, speed fences, each batch by its own quartiles.
+
+    Approximate fences are stored before they are used, with the sketches behind them.  A
+    batch that is read again, after a stop or by a latest-only run, gets the same fences.
+    """
+    if not relative_error:
+        return chained_fence_filter(measured, FENCED_MEASURES, group_cols=("batch_id",))[0]
+    survivors = measured
+    for number, measure in enumerate(FENCED_MEASURES, 1):
+
+        def stored() -> list[tuple]:
+            found = lake.stored_fences().where(F.col("batch_id").isin(batches) & (F.col("pass") == number))
+            return [tuple(r) for r in found.select("batch_id", "lower_fence", "upper_fence").collect()]
+
+        lacking = set(batches) - {batch for batch, *_ in stored()}
+        if lacking:
+            sketches = sketched(survivors.where(F.col("batch_id").isin(lacking)), measure, ["batch_id"], relative_error)
+            lake.store_fences(with_fences(sketches).withColumns({"measure": F.lit(measure), "pass": F.lit(number)}))
+        survivors = keep_within(survivors, measure, ["batch_id"], stored())
     return survivors
 
 
@@ -277,7 +293,7 @@ def refresh_silver_trips(
     measured = measured_trips(bronze, keep=("created_on", "batch_id"))
     measured = measured.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        survivors = fence_batches(measured, relative_error)
+        survivors = fence_batches(lake, measured, relative_error, todo)
         if len(todo) > 1:
             survivors = first_batch_rows(survivors, KEY)
         months = pickup_months(survivors)

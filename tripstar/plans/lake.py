@@ -57,6 +57,9 @@ TABLES: dict[str, TableSpec] = {
 # Trips that were withdrawn from the fact, with the surrogate keys they had.
 WITHDRAWN = "gold.withdrawn_trips"
 
+# Fences that silver trips were filtered by, one row for each batch and measure.
+TRIP_FENCES = "silver.trip_fences"
+
 # Landing layout under the root: trip months and the three lookup folders.
 LANDING_TRIPS = "landing/trips"
 LANDING_LOOKUPS = {
@@ -270,6 +273,16 @@ class Lake:
         self.write_snapshot(self.path(name), self.checked(name, df.select(*cols)))
         self.declare_one(name)
 
+    def stored_fences(self) -> DataFrame:
+        """The fences of every trip batch that was filtered by approximate quartiles."""
+        if not self.has_data(TRIP_FENCES):
+            return self.spark.createDataFrame([], S.TRIP_FENCES)
+        return self.spark.read.schema(S.TRIP_FENCES).parquet(self.path(TRIP_FENCES))
+
+    def store_fences(self, fences: DataFrame) -> None:
+        """Keep fences of one or more batches; those of other batches and passes stay."""
+        self._overwrite(self.path(TRIP_FENCES), fences.select(*S.columns(S.TRIP_FENCES)), ("batch_id", "pass"))
+
     def declare_one(self, name: str) -> None:
         """Declare one table if it is not declared yet."""
         marker = f"{self.path(name)}/_schema.json"

@@ -139,6 +139,12 @@ FACT_TRIPS = _schema(
 # Trips that left the fact, with the keys and months they had there.
 WITHDRAWN_TRIPS = _schema(("trip_id", S), ("trip_sk", L), ("year", I), ("month", I))
 
+# Fences of each trip batch, with the sketches of the values that they were taken from.
+TRIP_FENCES = _schema(
+    ("measure", S), ("n", L), ("sketch", T.BinaryType()), ("q1", D), ("q3", D), ("lower_fence", D), ("upper_fence", D),
+    ("batch_id", L), ("pass", I),
+)
+
 # Answers to the business questions, stored beside the gold tables.
 ANSWERS = _schema(
     ("question", S), ("label", S), ("year", I), ("month", I), ("trips", L), ("value", D), ("place", I)

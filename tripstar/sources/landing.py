@@ -14,6 +14,7 @@ quoted CSV file under its own name, then read back to prove the round trip.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -77,6 +78,13 @@ def _digests(rows: DataFrame, months: list[tuple[int, int]]) -> dict[tuple[int,
     return {(int(r[0]), int(r[1])): (r[2], r[3]) for r in found.collect()}
 
 
+def _files_mark(fs: FileSystem, landing_dir: str, month: tuple[int, int]) -> str:
+    """A name for the files that are now in a month's folder, '' if there is no folder."""
+    folder = month_folder(landing_dir, *map(str, month))
+    files = sorted(n for n in fs.list_names(folder) if n.endswith(".parquet"))
+    return f"{month[0]:04d}-{month[1]:02d}-{hashlib.sha256('/'.join(files).encode()).hexdigest()}" if files else ""
+
+
 def land_trip_months(
     spark: SparkSession, control: DataFrame, source: DataFrame, landing_dir: str
 ) -> LandedMonths:
@@ -87,21 +95,28 @@ def land_trip_months(
     written, values and repeats unchanged.  Months without records are
     reported (landed false) and left for a later run.  A month that has landed
     before lands again, in new files, if its source records have changed.
+
+    One pass over the pending months gives their row counts and digests.  A marker keeps
+    the digest of what a month's files hold, so that an unchanged month is known without
+    reading them; only months whose files have no marker, as a stopped run leaves them, are read.
     """
     fs = FileSystem(spark)
     # One row per calendar month: metadata, bounded by the control table.
     pending = [(r["year"], r["month"]) for r in pending_months(control).orderBy("fetch_order").collect()]
     months = [(int(y), int(m)) for y, m in pending]
-    counts: dict[tuple[int, int], int] = {}
-    if months:
-        rows = source.where(_months_filter(months)).groupBy("year", "month").count().collect()
-        counts = {(r["year"], r["month"]): r["count"] for r in rows}
-    todo = [ym for ym in months if counts.get(ym, 0) > 0]
-    again = [ym for ym in todo if fs.exists(month_folder(landing_dir, *map(str, ym)))]
-    if again:
+    digests = _digests(source, months) if months else {}
+    counts = {ym: n for ym, (n, _) in digests.items()}
+    todo = [ym for ym in months if ym in digests]
+    marks_dir = f"{landing_dir.rstrip('/')}/_digests"
+    marks = {name.rsplit("_", 2)[0]: name for name in fs.list_names(marks_dir)}
+    files = {ym: _files_mark(fs, landing_dir, ym) for ym in todo}
+    same = {ym for ym in todo if marks.get(files[ym]) == "{}_{}_{}".format(files[ym], *digests[ym])}
+    unsure = [ym for ym in todo if files[ym] and files[ym] not in marks]
+    if unsure:
         landed = spark.read.schema(T.StructType(TRIP_SOURCE.fields + LANDING_PARTITIONS.fields)).parquet(landing_dir)
-        old, new = _digests(landed, again), _digests(source, again)
-        todo = [ym for ym in todo if ym not in again or old.get(ym) != new[ym]]
+        old = _digests(landed, unsure)
+        unsure = [ym for ym in unsure if old.get(ym) == digests[ym]]
+    todo = [ym for ym in todo if ym not in same and ym not in unsure]
     if todo:
         # Rebalancing on the folder columns lets adaptive execution give a
         # small month one file and split a month holding most of the data
@@ -119,6 +134,8 @@ def land_trip_months(
             .option("partitionOverwriteMode", "dynamic")
             .parquet(landing_dir)
         )
+    for ym in todo + unsure:
+        fs.touch("{}/{}_{}_{}".format(marks_dir, _files_mark(fs, landing_dir, ym), *digests[ym]))
     report = [(y, m, counts.get((int(y), int(m)), 0) > 0, counts.get((int(y), int(m)), 0)) for y, m in pending]
     return LandedMonths(
         report=spark.createDataFrame(report, LAND_REPORT),
