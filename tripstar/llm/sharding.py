@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.common import number_within, read_table, staged
 
+#: Leading binary digits of a group's size that the schedule looks at.
+_DIGITS = 14
 #: Rows that are numbered together in one sort.
 _NUMBERED = 200_000
 
@@ -58,9 +60,9 @@ def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
     text and goes with the empty ones.  Returns ``doc_id``, ``size``,
     ``text_crc32``, ``shard`` and ``slot``, which counts a shard's rows from 0.
 
-    The driver sees the distinct group sizes with their counts, not the groups:
-    groups of one size are alike to the schedule, and distinct sizes number at
-    most the square root of twice the total bytes.
+    The driver sees the distinct group sizes with their counts, not the groups: groups
+    of one size are alike to the schedule.  Sizes from 16 KB on are rounded down by less
+    than 1 part in 8192, which leaves under 400,000 distinct ones in any table.
     """
     spark = docs.sparkSession
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -72,7 +74,9 @@ def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     )
     rows = staged(rows, "text-sizes")
-    groups = staged(rows.groupBy("text_key").agg(F.sum("size").alias("total")), "text-groups")
+    groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
+    groups = groups.withColumn("cut", F.greatest(F.length(F.bin("bytes")) - _DIGITS, F.lit(0)))
+    groups = staged(groups.select("text_key", F.expr("shiftleft(shiftright(bytes, cut), cut)").alias("total")), "text-groups")
     sizes = [tuple(r) for r in groups.groupBy("total").count().collect()]
     columns = ["of_size", "first", "last", "shard"]
     plan = spark.createDataFrame(
