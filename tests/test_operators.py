@@ -24,6 +24,7 @@ from tripstar.operators.quantiles import (
     chained_fence_filter,
     exact_quantiles,
     fence_filter,
+    guess_quartiles,
     rank_of,
 )
 from tripstar.operators.star import fact_rows, resolve_keys
@@ -405,6 +406,33 @@ def test_exact_fences_do_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_joint_histogram_finds_the_quartiles_of_every_pass(spark):
+    rng = random.Random(12)
+    rows = [tuple(round(rng.lognormvariate(m, 1), 2) for m in (1, 2, 3)) for _ in range(4000)]
+    odd = [(None, 1.0, 2.0), (1.0, None, 2.0), (0.0, -5.0, 1e300), (float("inf"), 1.0, 1.0), (2.0, float("nan"), 1.0)]
+    columns = ["x", "y", "z"]
+    for data in (rows, rows + odd):
+        df = spark.createDataFrame(data, "x double, y double, z double")
+        found, passes = chained_fence_filter(df, columns)
+        left = data
+        for i, (report, guess) in enumerate(zip(passes, guess_quartiles(df, columns))):
+            order = lambda v: (v != v, v)  # NaN comes last
+            values = sorted((r[i] for r in left if r[i] is not None), key=order)
+            q1, q3 = (values[rank_of(p, len(values)) - 1] for p in (0.25, 0.75))
+            low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            assert report.fences == [(len(values), q1, q3, low, high)]
+            assert all(a <= q <= b for q, (a, b) in zip((q1, q3), guess))
+            left = [r for r in left if r[i] is not None and low <= r[i] <= high]
+        assert sorted(map(tuple, found.collect())) == sorted(left)
+
+
+def test_bad_guesses_give_the_same_quartiles(spark):
+    df = xs(spark, [round(random.Random(i).gauss(0, 50), 3) for i in range(2000)])
+    right = exact_quantiles(df, "x").values
+    for guesses in ([(1e6, 2e6)], [(-1e-9, 1e-9), (-3.0, 7.0)], [(-1e9, 1e9), (5.0, 6.0)]):
+        assert exact_quantiles(df, "x", guesses=guesses).values == right
+
+
 def test_dedup_of_a_hot_key_is_partition_free(spark):
     rng = random.Random(5)
     hot = [("hot", 2023 + rng.randint(0, 1), rng.randint(1, 12), rng.random()) for _ in range(1000)]

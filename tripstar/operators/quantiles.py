@@ -4,8 +4,10 @@ Exact quartiles use a distributed selection instead of an aggregate that keeps
 every distinct value of a group in one task.  Round one is one aggregation
 over a data-independent histogram (binary octave and top mantissa bits of
 each value): it yields every group's count and the bucket holding each wanted
-rank.  Later rounds look only inside that bucket, either counting its
-distinct values when it holds few rows or few distinct values (a HyperLogLog
+rank.  Chained passes know from one joint histogram of all their columns roughly
+where their quartiles lie, and start with fine buckets there instead, which
+mostly saves the later rounds.  Later rounds look only inside the rank's bucket,
+either counting its distinct values when it holds few rows or few distinct values (a HyperLogLog
 estimate kept per bucket), or splitting its own [min, max] into equal-width
 buckets.  Each round shuffles a few thousand small rows per
 group at most, so memory per task stays bounded whatever the data size or
@@ -22,9 +24,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import reduce
+from operator import add
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,25 +125,80 @@ def _log_bucket():
     return F.when(v == 0, F.lit(0.0)).when(v > 0, mag).otherwise(-mag).cast("double")
 
 
+def _guessed_bucket(ranges: Sequence[tuple[float, float]]) -> Column:
+    """Fine buckets inside each range and none between them; never decreases as the value grows."""
+    steps = [F.floor((F.col(_V) - F.lit(lo)) / F.lit((hi - lo) / _BUCKETS)) for lo, hi in ranges]
+    return reduce(add, [F.least(F.greatest(s, F.lit(-1)), F.lit(_BUCKETS)) for s in steps]).cast("double")
+
+
+# The joint histogram has this many buckets per binary octave, from 2^-8 to 2^20.
+_JOINT_BUCKETS = 4
+_JOINT_OCTAVES = (-8, 20)
+
+
+def guess_quartiles(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR) -> list[list[tuple[float, float]]]:
+    """Where the quartiles of each chained fence pass lie, from one scan of ``df``.
+
+    Rows are counted by the combination of their buckets in all columns; three trip
+    measures fill a few thousand.  A bucket that a fence may cut makes its rows
+    uncertain for the passes after it, which widens their ranges.  Values that are
+    NULL or beyond the histogram count at its ends, so take the ranges for guesses.
+    """
+    first, last = (o * _JOINT_BUCKETS for o in _JOINT_OCTAVES)
+
+    def bucket(c: str) -> Column:
+        at = F.floor(F.log2(F.col(c).cast("double")) * _JOINT_BUCKETS)
+        return F.least(F.greatest(F.coalesce(at, F.lit(first)), F.lit(first)), F.lit(last)).cast("int")
+
+    names = [f"b{i}" for i in range(len(columns))]
+    cells = df.groupBy(*[bucket(c).alias(b) for b, c in zip(names, columns)]).agg(F.count(F.lit(1)).alias("c")).toArrow()
+    possible = cells["c"].to_numpy().astype(float)
+    certain = possible.copy()
+    edges = 2.0 ** (np.arange(first, last + 2) / _JOINT_BUCKETS)
+    guesses = []
+    for name in names:
+        at = cells[name].to_numpy() - first
+        most, least = (np.bincount(at, w, len(edges) - 1) for w in (possible, certain))
+        ranges = []
+        for p in QUARTILES:
+            # the first bucket that can hold the rank, and the first by which it must have come
+            can = most.cumsum() >= p * (most.cumsum() + least.sum() - least.cumsum())
+            must = least.cumsum() >= p * (least.cumsum() + most.sum() - most.cumsum())
+            ranges.append((float(edges[can.argmax()]), float(edges[must.argmax() + 1])))
+        guesses.append(ranges)
+        (q1, q1_end), (q3, q3_end) = ranges
+        low, low_end = q1 - k * (q3_end - q1), q1_end - k * (q3 - q1_end)
+        high, high_end = q3 + k * (q3 - q1_end), q3_end + k * (q3_end - q1)
+        possible = np.where((edges[at + 1] >= low) & (edges[at] <= high_end), possible, 0)
+        certain = np.where((edges[at] >= low_end) & (edges[at + 1] <= high), certain, 0)
+    return guesses
+
+
 def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float] = QUARTILES, group_cols: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    probs: Sequence[float] = QUARTILES,
+    group_cols: Sequence[str] = (),
+    guesses: Sequence[tuple[float, float]] = (),
 ) -> Quantiles:
     """Exact quantiles of ``column`` per group; NULLs ignored, repeats counted.
 
     Round one is a single aggregation: per group, value kind and log bucket,
     the row count, minimum and maximum.  It gives every group's size and a
     histogram from which each wanted rank's bucket is read; later rounds look
-    only inside that bucket.
+    only inside that bucket.  ``guesses`` are ranges in which quantiles may lie; good
+    ones save rounds and bad ones cost some, but the result is the same.
     """
     values, gcols = _values(df, column, group_cols)
-    bucket = F.when(F.col(_KIND) == _FINITE, _log_bucket()).otherwise(F.lit(0.0))
+    buckets = _guessed_bucket(guesses) if guesses else _log_bucket()
+    bucket = F.when(F.col(_KIND) == _FINITE, buckets).otherwise(F.lit(0.0))
     hist = (
         values.groupBy(*gcols, _KIND, bucket.alias("__key"))
         .agg(
             F.count(F.lit(1)).alias("c"),
             F.min(_V).alias("mn"),
             F.max(_V).alias("mx"),
-            F.approx_count_distinct(_V, _DISTINCT_RSD).alias("d"),
+            (F.lit(None) if guesses else F.approx_count_distinct(_V, _DISTINCT_RSD)).alias("d"),
         )
         .collect()
     )
@@ -273,11 +333,12 @@ def quantiles(
     probs: Sequence[float] = QUARTILES,
     group_cols: Sequence[str] = (),
     relative_error: float = 0.0,
+    guesses: Sequence[tuple[float, float]] = (),
 ) -> Quantiles:
     """Exact quantiles when relative_error is 0, else approximate ones."""
     if relative_error and relative_error > 0:
         return approx_quantiles(df, column, probs, group_cols, relative_error)
-    return exact_quantiles(df, column, probs, group_cols)
+    return exact_quantiles(df, column, probs, group_cols, guesses)
 
 
 def fences(q1: float | None, q3: float | None, k: float = FENCE_FACTOR):
@@ -337,6 +398,7 @@ def fence_filter(
     group_cols: Sequence[str] = (),
     relative_error: float = 0.0,
     k: float = FENCE_FACTOR,
+    guesses: Sequence[tuple[float, float]] = (),
 ) -> tuple[DataFrame, list[tuple]]:
     """Rows whose ``column`` lies within its interquartile fences, ends included.
 
@@ -344,7 +406,7 @@ def fence_filter(
     returned with the filtered frame.  NULL values and groups without values
     keep nothing.  An empty frame gives an empty frame.
     """
-    q = quantiles(df, column, QUARTILES, group_cols, relative_error)
+    q = quantiles(df, column, QUARTILES, group_cols, relative_error, guesses)
     rows = fence_rows(q, k)
     if not group_cols:
         lo, hi = (rows[0][3], rows[0][4]) if rows else (None, None)
@@ -376,15 +438,19 @@ def chained_fence_filter(
     The caller should persist ``df``: every pass scans it again, filtered by
     the literal fences found so far, so the plan does not grow per pass.
     With ``count_rows`` the rows entering each pass are counted per group.
+    Exact passes over one group share a joint histogram, so that each mostly needs
+    one scan.
     """
     reports: list[PassReport] = []
-    current = df
-    for i, col in enumerate(columns, start=1):
+    current, columns = df, list(columns)
+    joint = not group_cols and not relative_error and len(columns) > 1
+    guesses = guess_quartiles(df, columns, k) if joint else [()] * len(columns)
+    for i, (col, guess) in enumerate(zip(columns, guesses), start=1):
         rows_in: dict[tuple, int] = {}
         if count_rows:
             gcols = list(group_cols)
             for r in current.groupBy(*gcols).count().collect():
                 rows_in[tuple(r[g] for g in gcols)] = r["count"]
-        current, fence_table = fence_filter(current, col, group_cols, relative_error, k)
+        current, fence_table = fence_filter(current, col, group_cols, relative_error, k, guess)
         reports.append(PassReport(col, i, rows_in, fence_table))
     return current, reports
