@@ -66,18 +66,35 @@ def test_neighbours_reach_the_recall_and_are_exact_when_all_cells_are_visited(sp
     odd = [(4000, None), (4001, [0.0] * 16), (4002, [1.0] * 15 + [None]), (4003, [float("nan")] * 16), (None, [1.0] * 16), (4005, [1.0])]
     table = spark.createDataFrame([*vectors.items(), *odd, (7, vectors[7])], "vec_id long, embedding array<double>")
     expected = brute_force(vectors, list(range(0, 3400, 50)), 5)
-    for share, least in ((0.5, 0.9), (1.0, 1.0)):
+    for recall, least in ((0.97, 0.9), (1.0, 1.0)):
         found: dict = {}
-        for r in neighbours.nearest(table, "vec_id % 50 = 0", share=share).orderBy("query_id", "rank").collect():
+        for r in neighbours.nearest(table, "vec_id % 50 = 0", recall=recall).orderBy("query_id", "rank").collect():
             assert r["rank"] == len(found.setdefault(r["query_id"], [])) + 1
             found[r["query_id"]].append(r["vec_id"])
         assert np.mean([len(set(found[q]) & set(e)) / 5 for q, e in expected.items()]) >= least
-        assert share < 1 or found == expected
+        assert recall < 1 or found == expected
     few = table.where("vec_id in (0, 1, 2)")
     assert [r["query_id"] for r in neighbours.nearest(few, "vec_id = 0").collect()] == [0, 0]
     assert neighbours.nearest(table.limit(0), "vec_id = 0").count() == 0
 
 
+def test_clustered_vectors_need_a_small_share_of_the_index(spark):
+    random_ = np.random.default_rng(3)
+    centres = random_.normal(size=(40, 16))
+    shares = {}
+    for spread in (0.1, 100.0):
+        points = centres[np.arange(4000) % 40] + spread * random_.normal(size=(4000, 16))
+        a, b = neighbours.halves(list(points))
+        left, right = neighbours.centroids(a, 64), neighbours.centroids(b, 64)
+        rows, cells = neighbours.closest(a, left), neighbours.closest(b, right)
+        sizes = np.zeros((64, 64), np.int64)
+        np.add.at(sizes, (rows, cells), 1)
+        table = [(i, p.tolist(), int(r), int(c)) for i, (p, r, c) in enumerate(zip(points, rows, cells))]
+        entries = spark.createDataFrame(table, "vec_id long, vector array<double>, row int, cell int")
+        shares[spread] = neighbours.needed_share(entries, left, right, sizes, 5, 0.95)
+    assert shares[0.1] < 0.05 < shares[100.0] < 0.8
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "https://A.Example.COM/en/1?x=/de/": ("a.example.com", "/en/1", "example.com/en/", "block"),

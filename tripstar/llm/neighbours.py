@@ -2,8 +2,10 @@
 
 Vectors are cut into two halves, and each half is quantised by centroids of its
 own.  Every pair of centroids is a cell of the index.  A query visits cells in
-order of summed distance, taken from a heap, until they hold a given share of all
-vectors, and the entries of those cells are reranked by their exact cosine.
+order of summed distance, taken from a heap, until they hold a certain share of all
+vectors, and the entries of those cells are reranked by their exact cosine.  A few
+pilot queries, compared with every vector, show which share finds the neighbours: a
+small one where vectors form clusters, and about half where they are random.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from tripstar.llm.common import read_table, staged
 
 #: Centroids of each half; the cells of one row of the index fit in the bits of a long.
 CENTROIDS = 64
+#: Centroids of the first half in large tables, at most.
+MOST_ROWS = 256
+#: Queries that are compared with every vector to learn how far the others must look.
+PILOTS = 256
 #: Vectors that the centroids are fitted on, at most.
 FITTED = 20_000
 #: Entries and queries that are compared in one call.
@@ -43,6 +49,52 @@ def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
 
 
+def halves(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of the vectors, scaled to length 1 as a whole."""
+    units = np.stack(column).astype(np.float64)
+    units /= np.sqrt((units**2).sum(1))[:, None]
+    half = units.shape[1] // 2
+    return units[:, :half], units[:, half:]
+
+
+def needed_share(
+    entries: DataFrame, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, k: int, recall: float
+) -> float:
+    """The share of all entries in whose cells pilot queries find ``recall`` of their ``k`` nearest.
+
+    Every task keeps the best ``k`` entries for each pilot, so that the driver sees at
+    most ``PILOTS`` times ``k`` rows.
+    """
+    pilots = entries.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(PILOTS).select("vec_id", "vector").toPandas()
+    asked, ids = np.hstack(halves(pilots["vector"])), pilots["vec_id"].to_numpy()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"pilot": [], "score": [], "row": [], "cell": []})
+        for batch in filter(len, batches):
+            scores = asked @ np.hstack(halves(batch["vector"])).T
+            scores[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            near = np.argpartition(-scores, min(k, len(batch)) - 1, axis=1)[:, :k]
+            pilot = np.repeat(np.arange(len(ids)), near.shape[1])
+            at = near.ravel()
+            found = batch[["row", "cell"]].iloc[at].assign(pilot=pilot, score=scores[pilot, at])
+            best = pd.concat([best, found[found["score"] > -np.inf]])
+            best = best.sort_values("score", ascending=False).groupby("pilot").head(k)
+        yield best
+
+    found = entries.mapInPandas(compare, "pilot int, score double, row int, cell int")
+    order = Window.partitionBy("pilot").orderBy(F.desc("score"), "row", "cell")
+    found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).toPandas()
+    shares = []
+    for pilot, cells in found.groupby("pilot"):
+        a, b = halves([pilots["vector"][pilot]])
+        away = (((left - a) ** 2).sum(1)[:, None] + ((right - b) ** 2).sum(1)).ravel()
+        by_distance = np.argsort(away, kind="stable")
+        held = np.empty(len(away))
+        held[by_distance] = sizes.ravel()[by_distance].cumsum()
+        shares += held[cells["row"] * len(right) + cells["cell"]].tolist()
+    return float(np.quantile(shares, recall, method="higher")) / sizes.sum() if shares else 1.0
+
+
 def cells_to_visit(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted: int) -> dict[int, int]:
     """Cells in order of summed distance until they hold ``wanted`` entries: a bit mask for each row visited."""
     rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
@@ -86,12 +138,12 @@ def _nearest_in_block(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> p
     )
 
 
-def nearest(vectors: DataFrame, queries: str, k: int = 5, share: float = 0.5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: str, k: int = 5, recall: float = 0.97) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``) that fulfils ``queries``, its ``k`` nearest other rows.
 
     Nearness is the cosine of the original vectors in double precision, ties go to
-    the smaller ``vec_id``.  A query looks through cells with at least ``share`` of all
-    entries; 1 makes the search exact.  Returns ``query_id``, ``rank`` (from 1),
+    the smaller ``vec_id``.  A query looks through as many cells as pilot queries need to
+    find ``recall`` of their neighbours; 1 makes the search exact.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; fewer than ``k`` rows where there are fewer candidates.
 
     Rows take no part if the id or vector is null, the vector is zero or of another
@@ -109,14 +161,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, share: float = 0.5) ->
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     used = used.where(F.size("vector") == lengths["n"])
     sample = used.orderBy(F.xxhash64("vec_id")).limit(FITTED).select("vector").toPandas()["vector"]
-    half = lengths["n"] // 2
-
-    def halves(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        units = np.stack(column).astype(np.float64)
-        units /= np.sqrt((units**2).sum(1))[:, None]
-        return units[:, :half], units[:, half:]
-
-    left, right = (centroids(x, CENTROIDS) for x in halves(sample))
+    rows = min(MOST_ROWS, max(CENTROIDS, lengths["count"] // _ENTRIES))  # larger tables get finer cells
+    left, right = (centroids(x, n) for x, n in zip(halves(sample), (rows, CENTROIDS)))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,9 +172,10 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, share: float = 0.5) ->
 
     entries = staged(used.mapInPandas(index, "vec_id long, vector array<double>, row int, cell int"), "index")
     sizes = np.zeros((len(left), len(right)), np.int64)
-    for r in entries.groupBy("row", "cell").count().collect():  # at most CENTROIDS squared
+    for r in entries.groupBy("row", "cell").count().collect():  # at most MOST_ROWS times CENTROIDS
         sizes[r["row"], r["cell"]] = r["count"]
     asked = entries.where(F.expr(queries))
+    share = needed_share(entries, left, right, sizes, k, recall) if recall < 1 else 1.0
     wanted = max(k + 1, int(np.ceil(share * sizes.sum())))
     parts = [int(n) // _ENTRIES + 1 for n in sizes.sum(1)]  # a row of the index with many entries is cut into parts
     query_parts = asked.count() // _QUERIES + 1
