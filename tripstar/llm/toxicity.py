@@ -36,7 +36,7 @@ MAX_TEXTS = 16_000
 #: Features that it may use, at most, and the least association (chi-square) and number of texts of each.
 MAX_FEATURES, _ASSOCIATION, _TEXTS = 5_000, 12.0, 4
 #: Words whose features a task remembers before it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 50_000
 #: ASCII letters in lower case, digits and all other bytes beyond ASCII; the rest separates words.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
