@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tripstar.plans import flows
-from tripstar.plans.jobs import full_refresh_lake
+from tripstar.plans.jobs import all_months, full_refresh_lake, new_lake
 from tripstar.plans.lake import BUCKET_BYTES, buckets_for
+from tripstar.plans.star_build import read_tables
 from tripstar.session import dealt_checkpoint
 
 from tests.conftest import tables_dir
@@ -45,3 +47,22 @@ def test_replayed_batch_loses_months_that_it_no_longer_has(spark):
     less = spark.createDataFrame(less.toArrow().to_pylist(), silver.schema)
     lake.write_batches("silver.green_trip", less, lake.batches("silver.green_trip"))
     assert lake.read("silver.green_trip").count() == less.count() > 0
+
+
+def test_source_records_are_not_sorted_to_be_written_by_month(spark, monkeypatch):
+    open_files, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        open_files[path.split("/")[-2]] = int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    trips = read_tables(spark, tables_dir("sf0.001")).trips
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    lake = new_lake(spark, "unsorted", tables_dir("sf0.001"))
+    flows.land_months(lake, trips, all_months(trips))
+    flows.load_bronze_trips(lake)
+    months = trips.select("year", "month").distinct().count()
+    assert open_files["landing"] >= months and open_files["green_trip"] >= months
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert lake.read("bronze.green_trip").count() == trips.count()
