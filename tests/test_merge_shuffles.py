@@ -66,3 +66,9 @@ def test_source_records_are_not_sorted_to_be_written_by_month(spark, monkeypatch
     assert open_files["landing"] >= months and open_files["green_trip"] >= months
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     assert lake.read("bronze.green_trip").count() == trips.count()
+
+
+def test_a_bucket_takes_few_enough_trips_to_sort_them_in_memory(spark, tmp_path):
+    with open(tmp_path / "trips", "wb") as f:
+        os.truncate(f.fileno(), 1 << 30)  # a sparse file, as large as 40 million trips
+    assert buckets_for(spark, str(tmp_path)) >= 32
