@@ -72,3 +72,9 @@ def test_a_bucket_takes_few_enough_trips_to_sort_them_in_memory(spark, tmp_path)
     with open(tmp_path / "trips", "wb") as f:
         os.truncate(f.fileno(), 1 << 30)  # a sparse file, as large as 40 million trips
     assert buckets_for(spark, str(tmp_path)) >= 32
+
+
+def test_a_bucket_leaves_room_for_cached_trips(spark, tmp_path):
+    with open(tmp_path / "trips", "wb") as f:
+        os.truncate(f.fileno(), 1 << 30)  # a sparse file, as large as 40 million trips
+    assert buckets_for(spark, str(tmp_path)) >= 64
