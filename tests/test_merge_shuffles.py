@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tripstar.functions.trips import measured_trips
 from tripstar.plans import flows
 from tripstar.plans.jobs import all_months, full_refresh_lake, new_lake
 from tripstar.plans.lake import BUCKET_BYTES, buckets_for
@@ -78,3 +80,19 @@ def test_a_bucket_leaves_room_for_cached_trips(spark, tmp_path):
     with open(tmp_path / "trips", "wb") as f:
         os.truncate(f.fileno(), 1 << 30)  # a sparse file, as large as 40 million trips
     assert buckets_for(spark, str(tmp_path)) >= 64
+
+
+def test_trip_tables_store_times_and_keys_in_little_room(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    lake = full_refresh_lake(spark, tables_dir("sf0.001"))
+    assert spark.conf.get(name) == before
+    for table, key in (("silver.green_trip", "deterministic_hash_key"), ("gold.fact_trips", "trip_id")):
+        file = lake.merge_target(table).inputFiles()[0].removeprefix("file://")
+        chunks = pq.ParquetFile(file).metadata.row_group(0).to_dict()["columns"]
+        found = {c["path_in_schema"]: c for c in chunks}
+        assert found["pickup_datetime"]["physical_type"] == "INT64"
+        assert "PLAIN" not in found[key]["encodings"]
+    pickups = lambda trips: trips.select("pickup_datetime").distinct()
+    source = measured_trips(lake.read("bronze.green_trip"))
+    assert pickups(lake.read("gold.fact_trips")).subtract(pickups(source)).isEmpty()
